@@ -49,6 +49,7 @@ def write_table(
     dynamic: bool = False,
     options: dict | None = None,
     max_records_per_file: int | None = None,
+    cluster: bool = True,
 ) -> None:
     """Replace the table at ``path``, partitioned by ``partition_cols``.
 
@@ -56,9 +57,12 @@ def write_table(
     partition is written by one task into one file (or a few, when
     ``max_records_per_file`` caps file size) instead of one small file per
     task.  ``dynamic=True`` replaces only the partitions present in ``df``.
+    ``cluster=False`` skips that shuffle (each task then writes its own file
+    per partition; compact afterwards).
     """
     out = with_partition_fields(df, partition_cols)
-    out = out.repartition(*[F.col(c) for c in partition_cols])
+    if cluster:
+        out = out.repartition(*[F.col(c) for c in partition_cols])
     order = [c for c in ("symbol", "trade_date", "report_date") if c in out.columns and c not in partition_cols]
     if order:
         out = out.sortWithinPartitions(*order)
@@ -241,3 +245,12 @@ def factor_lookup(
     if "trade_month" in partition_cols:
         cond = cond & F.col("trade_month").between(F.trunc(lo, "month"), hi)
     return table.where(cond).select(*cols)
+
+
+def factor_lookup_sql(table_sql: str, symbols: list[str], start: str, end: str) -> str:
+    """Reference SQL (DuckDB) for a lookup over the rows ``table_sql`` returns."""
+    if not symbols:
+        return f"SELECT * FROM ({table_sql}) WHERE false"
+    names = ", ".join("'" + s.replace("'", "''") + "'" for s in symbols)
+    return f"""SELECT * FROM ({table_sql})
+WHERE symbol IN ({names}) AND trade_date BETWEEN DATE '{start}' AND DATE '{end}'"""
