@@ -11,6 +11,7 @@ from factorlake.operators import news as N
 from factorlake.operators import ticks as T
 from factorlake.plans import analytics as A
 from factorlake.plans import lake
+from factorlake.plans import sentiment_model as SM
 from factorlake.plans.factor_frame import factor_frame
 from factorlake.session import fresh_dir
 from factorlake.sources import tables
@@ -132,3 +133,12 @@ def sector_factor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def factor_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.factor_version_diff(tables.snapshots(spark, tables_dir), VERSION_A, VERSION_B)
+
+
+def headline_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the vendor-unscored articles from a model fitted on the scored ones."""
+    return SM.headline_sentiment_model(tables.news(spark, tables_dir))
+
+
+def sentiment_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SM.sentiment_gap_fill(tables.news(spark, tables_dir))
