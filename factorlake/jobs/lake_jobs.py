@@ -13,6 +13,7 @@ from factorlake.jobs.snapshot_factors import BAR_TABLE_PARTITIONS, _frame
 from factorlake.plans import lake
 from factorlake.plans.daily_run import daily_run
 from factorlake.plans.factor_frame import price_factors
+from factorlake.plans.refresh import backfill_by_fetch_day as backfill
 from factorlake.plans.refresh import refresh_factor_lake
 from factorlake.schemas import PRICE_FACTORS_DDL
 from factorlake.session import fresh_dir
@@ -100,3 +101,7 @@ def stream_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_response_ingest(
         spark, feed, fresh_dir(spark, "raw"), fresh_dir(spark, "outcomes"), fresh_dir(spark, "checkpoint")
     )
+
+
+def backfill_by_fetch_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill(spark, tables.snapshots(spark, tables_dir), fresh_dir(spark, "lake"))
