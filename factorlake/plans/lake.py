@@ -41,6 +41,16 @@ def with_partition_fields(df: DataFrame, partition_cols: list[str]) -> DataFrame
     return df
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks that write a clustered table.
+
+    An explicit count, because adaptive execution would otherwise coalesce a
+    small shuffle into one task that writes every partition's file in turn.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -62,7 +72,7 @@ def write_table(
     """
     out = with_partition_fields(df, partition_cols)
     if cluster:
-        out = out.repartition(*[F.col(c) for c in partition_cols])
+        out = out.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in partition_cols])
     order = [c for c in ("symbol", "trade_date", "report_date") if c in out.columns and c not in partition_cols]
     if order:
         out = out.sortWithinPartitions(*order)
