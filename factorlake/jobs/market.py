@@ -41,6 +41,14 @@ def resample_ticks_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.resample_minute(tables.ticks(spark, tables_dir))
 
 
+# Resolution of the resample_ticks_bars job (minutes).
+BAR_RESOLUTION = "60"
+
+
+def resample_ticks_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.resample_bars(tables.ticks(spark, tables_dir), BAR_RESOLUTION)
+
+
 def local_session_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.local_session_bars(
         tables.ticks(spark, tables_dir), tables.symbols(spark, tables_dir), tables.venues(spark, tables_dir)

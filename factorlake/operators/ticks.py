@@ -60,6 +60,33 @@ def resample_minute(ticks: DataFrame) -> DataFrame:
     return resample(ticks, utc_minute(F.col("ts")), "minute")
 
 
+# Resolutions the vendor offers: minutes, then day, week (Monday) and month, all in UTC.
+RESOLUTIONS = ("1", "5", "15", "30", "60", "D", "W", "M")
+
+
+def bar_start(ts: Column, resolution: str) -> Column:
+    """Start (UTC) of the ``resolution`` bar holding instant ``ts``."""
+    if resolution not in RESOLUTIONS:
+        raise ValueError(f"resolution must be one of {RESOLUTIONS}")
+    micros = F.unix_micros(ts)
+    day = F.lit(86_400_000_000)
+    if resolution.isdigit():
+        width = F.lit(int(resolution) * 60_000_000)
+        return F.timestamp_micros(F.floor(micros / width) * width)
+    days = F.floor(micros / day)
+    if resolution == "W":
+        days = days - F.pmod(days + 3, F.lit(7))
+    elif resolution == "M":
+        days = F.unix_date(F.trunc(F.date_from_unix_date(days.cast("int")), "month"))
+    return F.timestamp_micros(days * day)
+
+
+def resample_bars(ticks: DataFrame, resolution: str = "D") -> DataFrame:
+    """OHLCV bars per symbol at a vendor resolution, keyed by the bar's UTC start."""
+    bars = resample(ticks, bar_start(F.col("ts"), resolution), "bar_start")
+    return bars.select("symbol", F.lit(resolution).alias("resolution"), *[c for c in bars.columns if c != "symbol"])
+
+
 def local_session_bars(ticks: DataFrame, symbols: DataFrame, venues: DataFrame) -> DataFrame:
     """Daily bars dated by the listing venue's local calendar date.
 
@@ -133,6 +160,14 @@ SELECT symbol, {bucket} AS {name},
 FROM trades GROUP BY 1, 2"""
 
 
+def resample_bars_sql(minutes: int) -> str:
+    """Reference SQL for :func:`resample_bars` at a resolution in minutes."""
+    width = minutes * 60_000_000
+    return _resample_sql(f"make_timestamptz(CAST(floor(epoch_us(ts) / {width}) AS BIGINT) * {width})", "bar_start").replace(
+        "SELECT symbol,", f"SELECT symbol, '{minutes}' AS resolution,", 1
+    ).replace("GROUP BY 1, 2", "GROUP BY 1, 2, 3")
+
+
 RESAMPLE_TICKS_DAILY_SQL = _resample_sql("CAST(timezone('UTC', ts) AS DATE)", "trade_date")
 RESAMPLE_TICKS_MINUTE_SQL = _resample_sql("timezone('UTC', date_trunc('minute', timezone('UTC', ts)))", "minute")
 
