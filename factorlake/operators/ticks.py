@@ -18,9 +18,16 @@ from factorlake.timeutil import local_date, utc_date, utc_minute
 TICK_COLUMNS = ["trade_id", "symbol", "ts", "seq", "price", "qty", "venue", "received_at"]
 
 
-def tick_dedupe(ticks: DataFrame) -> DataFrame:
-    """One row per trade_id (copies are identical, so any copy will do)."""
-    return ticks.select(*TICK_COLUMNS).dropDuplicates(["trade_id"])
+def tick_dedupe(ticks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per trade_id.
+
+    Redelivered reports are exact copies, so a ``distinct`` over the wanted
+    columns removes them.  It plans as a hash aggregate keyed by those
+    columns (partially aggregated before its shuffle), which is cheaper than
+    keeping the first value of each column per trade_id (a sort-based
+    aggregate over every tick).
+    """
+    return ticks.select(*(columns or TICK_COLUMNS)).distinct()
 
 
 def usable(ticks: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def resample(ticks: DataFrame, bucket: Column, name: str) -> DataFrame:
     (ts, seq, trade_id).
     """
     order = F.struct("ts", "seq", "trade_id")
-    trades = tick_dedupe(usable(ticks))
+    trades = tick_dedupe(usable(ticks), ["trade_id", "symbol", "ts", "seq", "price", "qty"])
     return (
         trades.groupBy("symbol", bucket.alias(name))
         .agg(
@@ -97,8 +104,7 @@ def local_session_bars(ticks: DataFrame, symbols: DataFrame, venues: DataFrame)
     zones = checked_broadcast(
         symbols.select("symbol", "venue").join(venues.select("venue", "tz"), "venue").select("symbol", "tz")
     )
-    dated = usable(ticks).join(zones, "symbol")
-    trades = dated.select(*TICK_COLUMNS, "tz").dropDuplicates(["trade_id"])
+    trades = tick_dedupe(usable(ticks).join(zones, "symbol"), ["trade_id", "symbol", "ts", "seq", "price", "qty", "tz"])
     order = F.struct("ts", "seq", "trade_id")
     return trades.groupBy("symbol", local_date(F.col("ts"), F.col("tz")).alias("trade_date")).agg(
         F.min_by("price", order).alias("open"),
@@ -117,7 +123,7 @@ def tick_validation(ticks: DataFrame, symbols: DataFrame, late_after_seconds: in
     are flagged but stay usable.
     """
     known = checked_broadcast(symbols.select("symbol", F.lit(True).alias("_known")).distinct())
-    trades = tick_dedupe(ticks).join(known, "symbol", "left")
+    trades = tick_dedupe(ticks, ["trade_id", "symbol", "ts", "price", "qty", "received_at"]).join(known, "symbol", "left")
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(late_after_seconds * 1_000_000)
     reason = (
         F.when(F.col("price").isNull(), "null_price")

@@ -137,7 +137,7 @@ def symbol_coverage_report(symbols: DataFrame, snapshots: DataFrame, ticks: Data
     known = symbols.select("symbol", F.lit(True).alias("known"))
     snaps = snapshots.groupBy("symbol").agg(F.count(F.lit(1)).alias("snapshots"))
     trades = (
-        tick_dedupe(ticks)
+        tick_dedupe(ticks, ["trade_id", "symbol", "ts"])
         .groupBy("symbol")
         .agg(
             F.count(F.lit(1)).alias("trades"),
