@@ -150,3 +150,19 @@ def headline_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SM.sentiment_gap_fill(tables.news(spark, tables_dir))
+
+
+def tick_factor_refresh_sql() -> str:
+    """Reference SQL (DuckDB) for :func:`tick_factor_refresh`."""
+    from factorlake.operators.ticks import USABLE_TRADES_CTE_SQL
+    from factorlake.plans.factor_frame import FACTOR_FRAME_SQL
+
+    return "WITH" + USABLE_TRADES_CTE_SQL + """,
+bars AS (
+  SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS trade_date,
+         arg_min(price, (ts, seq, trade_id)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (ts, seq, trade_id)) AS close, sum(qty) AS volume,
+         CAST(NULL AS TIMESTAMP) AS fetched_at, CAST(NULL AS DOUBLE) AS quote_pc
+  FROM trades GROUP BY 1, 2
+)""" + FACTOR_FRAME_SQL + """
+SELECT symbol, trade_date, open, high, low, volume, close, prev_close, price_change_pct, ma_5, ma_20 FROM factors"""
