@@ -216,3 +216,26 @@ def test_approximate_counts_and_quantiles(spark):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert v in vals and lo - 1 <= p * n + 0.01 * n + 1 and hi + 1 >= p * n - 0.01 * n - 1
+
+
+def test_backfill_resumes_and_ends_equal_to_full_refresh(spark, small_dir):
+    snaps = tables.snapshots(spark, small_dir)
+    few = [r[0] for r in snaps.groupBy("symbol").count().orderBy("count", "symbol").limit(2).collect()]
+    subset = snaps.where(F.col("symbol").isin(few))
+    lake_dir, full_dir = _tmp(), _tmp()
+    first = refresh.backfill_by_fetch_day(spark, subset, lake_dir, max_steps=3)
+    assert first.count() == 3
+    progress = refresh.backfill_by_fetch_day(spark, subset, lake_dir)
+    days = subset.select(F.substring("timestamp", 1, 8)).distinct().count()
+    assert progress.count() == days
+    refresh.refresh_factor_lake(spark, subset, full_dir).collect()
+    for name in refresh.TABLES:
+        assert _rows(refresh.read_factor_table(spark, lake_dir, name)) == _rows(
+            refresh.read_factor_table(spark, full_dir, name)
+        ), name
+    # bars_known against a direct count over each day's prefix of snapshots.
+    elements = dated_elements(subset)
+    for row in progress.collect():
+        upto = row["fetch_date"].strftime("%Y%m%d") + "_999999"
+        known = elements.where(F.col("timestamp") <= upto).select("symbol", "trade_date").distinct().count()
+        assert row["bars_known"] == known
