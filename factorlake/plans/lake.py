@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.schemas import struct_of
+from factorlake.session import path_exists
 
 # Partition fields derived from a date column.
 DERIVED_FIELDS = {
@@ -77,7 +78,8 @@ def write_table(
     if order:
         out = out.sortWithinPartitions(*order)
     writer = out.write.format(fmt).mode("overwrite").partitionBy(*partition_cols)
-    if dynamic:
+    # Into a new path a dynamic overwrite equals a plain one, minus the staging moves.
+    if dynamic and path_exists(df.sparkSession, path):
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
