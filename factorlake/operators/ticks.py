@@ -41,22 +41,27 @@ def resample(ticks: DataFrame, bucket: Column, name: str) -> DataFrame:
     Open and close are the prices of the first and last tick by
     (ts, seq, trade_id).
     """
-    order = F.struct("ts", "seq", "trade_id")
     trades = tick_dedupe(usable(ticks), ["trade_id", "symbol", "ts", "seq", "price", "qty"])
     return (
         trades.groupBy("symbol", bucket.alias(name))
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.sum("qty").alias("volume"),
-            F.count(F.lit(1)).alias("trades"),
-        )
+        .agg(*ohlcv())
         .select("symbol", name, "open", "high", "low", "close", "volume", "trades")
     )
 
 
+def ohlcv() -> list[Column]:
+    """Bar aggregates: open and close by (ts, seq, trade_id), high, low, volume, trades."""
+    order = F.struct("ts", "seq", "trade_id")
+    return [
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("qty").alias("volume"),
+        F.count(F.lit(1)).alias("trades"),
+    ]
+
+
 def resample_daily(ticks: DataFrame) -> DataFrame:
     """Daily bars dated by the UTC date of the trade time."""
     return resample(ticks, utc_date(F.col("ts")), "trade_date")
@@ -105,15 +110,7 @@ def local_session_bars(ticks: DataFrame, symbols: DataFrame, venues: DataFrame)
         symbols.select("symbol", "venue").join(venues.select("venue", "tz"), "venue").select("symbol", "tz")
     )
     trades = tick_dedupe(usable(ticks).join(zones, "symbol"), ["trade_id", "symbol", "ts", "seq", "price", "qty", "tz"])
-    order = F.struct("ts", "seq", "trade_id")
-    return trades.groupBy("symbol", local_date(F.col("ts"), F.col("tz")).alias("trade_date")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("qty").alias("volume"),
-        F.count(F.lit(1)).alias("trades"),
-    )
+    return trades.groupBy("symbol", local_date(F.col("ts"), F.col("tz")).alias("trade_date")).agg(*ohlcv())
 
 
 def tick_validation(ticks: DataFrame, symbols: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

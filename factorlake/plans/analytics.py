@@ -12,11 +12,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.operators.bars import dedupe_elements, dated_elements, snapshots_as_of
+from factorlake.operators.bars import (
+    DEDUPED_BARS_SQL,
+    as_of_where_sql,
+    bar_ctes_sql,
+    dated_elements,
+    dedupe_elements,
+    snapshots_as_of,
+)
 from factorlake.operators.dimensions import checked_broadcast
 from factorlake.operators.news import clean_tag
-from factorlake.operators.ticks import resample_daily, tick_dedupe
-from factorlake.plans.factor_frame import factor_frame
+from factorlake.operators.ticks import USABLE_TRADES_CTE_SQL, resample_daily, tick_dedupe
+from factorlake.plans.factor_frame import FACTOR_FRAME_SQL, factor_frame
+from factorlake.plans.factor_tables_sql import FACTORS_CTE_SQL
 from factorlake.timeutil import utc_date
 
 
@@ -166,8 +174,6 @@ def symbol_coverage_report(symbols: DataFrame, snapshots: DataFrame, ticks: Data
 
 # DuckDB reference SQL (factor CTEs from factor_tables_sql plus one projection).
 def _factors_sql(tail: str) -> str:
-    from factorlake.plans.factor_tables_sql import FACTORS_CTE_SQL
-
     return FACTORS_CTE_SQL + "\n" + tail
 
 
@@ -207,9 +213,6 @@ GROUP BY 1, 2""")
 
 
 def factor_version_diff_sql(a: str, b: str) -> str:
-    from factorlake.operators.bars import as_of_where_sql, DEDUPED_BARS_SQL
-    from factorlake.plans.factor_frame import FACTOR_FRAME_SQL
-
     def view(t, suffix):
         body = (DEDUPED_BARS_SQL + FACTOR_FRAME_SQL).replace("snapshots_in_scope", f"snapshots_{suffix}")
         for name in [
@@ -229,9 +232,6 @@ WHERE a.symbol IS NULL OR a.close IS DISTINCT FROM b.close OR a.price_change_pct
 
 
 def tick_vendor_reconcile_sql() -> str:
-    from factorlake.operators.bars import bar_ctes_sql
-    from factorlake.operators.ticks import USABLE_TRADES_CTE_SQL
-
     return bar_ctes_sql() + "," + USABLE_TRADES_CTE_SQL + """,
 tick_bars AS (
   SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS trade_date,
