@@ -83,9 +83,14 @@ def with_liquidity_score(df: DataFrame) -> DataFrame:
 
 
 def factor_bars_with_fundamentals(snapshots: DataFrame) -> DataFrame:
-    """Factor frame of the de-duplicated bars, with as-of fundamentals and turnover."""
-    frame = factor_frame(dedupe_elements(dated_elements(snapshots)))
-    return with_turnover(fundamentals_asof(frame, fundamentals(snapshots)))
+    """Factor frame of the de-duplicated bars, with as-of fundamentals and turnover.
+
+    The as-of join runs first, on the narrow bars: its exchange on symbol is
+    then reused by the factor windows, so the wide frame is never shuffled
+    for the join.
+    """
+    bars = fundamentals_asof(dedupe_elements(dated_elements(snapshots)), fundamentals(snapshots))
+    return with_turnover(factor_frame(bars))
 
 
 def turnover_ratio(snapshots: DataFrame) -> DataFrame:
