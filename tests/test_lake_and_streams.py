@@ -239,3 +239,34 @@ def test_backfill_resumes_and_ends_equal_to_full_refresh(spark, small_dir):
         upto = row["fetch_date"].strftime("%Y%m%d") + "_999999"
         known = elements.where(F.col("timestamp") <= upto).select("symbol", "trade_date").distinct().count()
         assert row["bars_known"] == known
+
+
+def test_raw_zone_stream_feeds_the_incremental_refresh(spark, small_dir):
+    snaps = tables.snapshots(spark, small_dir)
+    raw, lake_dir, full_dir, ckpt = _tmp(), _tmp(), _tmp(), _tmp()
+    first = snaps.where(F.col("timestamp") < "20250101")
+    snapshot_files.write_snapshot_files(first, raw)
+    streams.incremental_factor_refresh(spark, streams.read_snapshot_feed(spark, raw, max_files=20), lake_dir, ckpt)
+    snapshot_files.write_snapshot_files(snaps.where(F.col("timestamp") >= "20250101"), raw)
+    streams.incremental_factor_refresh(spark, streams.read_snapshot_feed(spark, raw, max_files=20), lake_dir, ckpt)
+    refresh.refresh_factor_lake(spark, snaps, full_dir).collect()
+    for name in refresh.TABLES:
+        assert _rows(refresh.read_factor_table(spark, lake_dir, name)) == _rows(
+            refresh.read_factor_table(spark, full_dir, name)
+        ), name
+
+
+def test_daily_run_alerts_once_without_token_and_fails(spark, small_dir):
+    from factorlake.plans.daily_run import daily_run
+
+    alerts = []
+    # A made-up failing input: a response log whose error text carries a made-up token.
+    bad = spark.createDataFrame(
+        [(1, 1, "X", "quote", None, 500, 1, None, "boom ?token=abc123")],
+        "response_id BIGINT, attempt_id BIGINT, symbol STRING, endpoint STRING, requested_at TIMESTAMP, "
+        "status INT, latency_ms INT, body STRING, error STRING",
+    ).withColumn("requested_at", F.lit("not a time").cast("timestamp"))
+    broken_lake = "/proc/factorlake-cannot-write-here"
+    with pytest.raises(Exception):
+        daily_run(spark, bad, tables.snapshots(spark, small_dir), _tmp(), _tmp(), broken_lake, alert=alerts.append)
+    assert len(alerts) == 1 and "abc123" not in alerts[0]
