@@ -270,3 +270,31 @@ def test_daily_run_alerts_once_without_token_and_fails(spark, small_dir):
     with pytest.raises(Exception):
         daily_run(spark, bad, tables.snapshots(spark, small_dir), _tmp(), _tmp(), broken_lake, alert=alerts.append)
     assert len(alerts) == 1 and "abc123" not in alerts[0]
+
+
+def test_written_snapshot_candles_round_trip(spark, small_dir):
+    from factorlake.jobs import ingestion
+    from factorlake.schemas import CANDLE_DDL
+
+    back = ingestion.write_snapshot_files(spark, small_dir)
+    parsed = back.select("file_name", F.from_json("candles_json", CANDLE_DDL).alias("candles"))
+    original = tables.snapshots(spark, small_dir).select("file_name", "candles")
+    assert _rows(parsed.select("file_name", F.to_json("candles"))) == _rows(
+        original.select("file_name", F.to_json("candles"))
+    )
+
+
+def test_daily_run_counts_match_a_direct_computation(spark, small_dir):
+    from factorlake.plans.daily_run import daily_run
+
+    responses = tables.responses(spark, small_dir)
+    snaps = tables.snapshots(spark, small_dir)
+    out = daily_run(spark, responses, snaps, _tmp(), _tmp(), _tmp()).first()
+    attempts = ingest.attempt_status(responses)
+    new_snaps = ingest.assemble_snapshots(attempts).drop("attempt_id")
+    every = snaps.select(*new_snaps.columns).unionByName(new_snaps)
+    bars = dated_elements(every).select("symbol", "trade_date").distinct().count()
+    assert out["attempts"] == attempts.count()
+    assert out["saved"] == attempts.where("complete").count()
+    assert out["failed"] == out["attempts"] - out["saved"]
+    assert out["bars"] == bars and out["all_failed"] == (out["saved"] == 0)
