@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from factorlake.jobs.snapshot_factors import BAR_TABLE_PARTITIONS, _frame
 from factorlake.plans import lake
 from factorlake.plans.daily_run import daily_run
-from factorlake.plans.factor_frame import price_factors
+from factorlake.plans.factor_frame import CLUSTER_FRAME_WRITES, price_factors
 from factorlake.plans.refresh import backfill_by_fetch_day as backfill
 from factorlake.plans.refresh import refresh_factor_lake
 from factorlake.schemas import PRICE_FACTORS_DDL
@@ -32,20 +32,20 @@ def _price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_factor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "price_factors")
-    lake.write_table(_price_rows(spark, tables_dir), path, BAR_TABLE_PARTITIONS)
+    lake.write_table(_price_rows(spark, tables_dir), path, BAR_TABLE_PARTITIONS, cluster=CLUSTER_FRAME_WRITES)
     return lake.read_lake_table(spark, path, PRICE_FACTORS_DDL, BAR_TABLE_PARTITIONS)
 
 
 def write_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "by_symbol")
-    lake.write_by_symbol(_price_rows(spark, tables_dir), path)
+    lake.write_by_symbol(_price_rows(spark, tables_dir), path, cluster=CLUSTER_FRAME_WRITES)
     return lake.read_lake_table(spark, path, PRICE_FACTORS_DDL, ["symbol"])
 
 
 def write_to_object_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes price factors partitioned by symbol to a URI (here a file:// URI)."""
     uri = "file://" + fresh_dir(spark, "object_store").removeprefix("file:")
-    lake.write_to_uri(_price_rows(spark, tables_dir), uri)
+    lake.write_to_uri(_price_rows(spark, tables_dir), uri, cluster=CLUSTER_FRAME_WRITES)
     return lake.read_lake_table(spark, uri, PRICE_FACTORS_DDL, ["symbol"])
 
 
@@ -57,7 +57,7 @@ def zorder_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def factor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "price_factors")
-    lake.write_table(_price_rows(spark, tables_dir), path, BAR_TABLE_PARTITIONS)
+    lake.write_table(_price_rows(spark, tables_dir), path, BAR_TABLE_PARTITIONS, cluster=CLUSTER_FRAME_WRITES)
     return lake.factor_lookup(spark, path, PRICE_FACTORS_DDL, LOOKUP_SYMBOLS, LOOKUP_START, LOOKUP_END)
 
 

@@ -16,7 +16,13 @@ from factorlake.operators.fundamentals import fundamentals as fundamentals_of
 from factorlake.operators.fundamentals import fundamentals_asof as attach_fundamentals
 from factorlake.plans import enriched as E
 from factorlake.plans import lake
-from factorlake.plans.factor_frame import factor_frame, impact_factors, price_factors, volume_factors
+from factorlake.plans.factor_frame import (
+    CLUSTER_FRAME_WRITES,
+    factor_frame,
+    impact_factors,
+    price_factors,
+    volume_factors,
+)
 from factorlake.schemas import FUNDAMENTALS_DDL, IMPACT_FACTORS_DDL, PRICE_FACTORS_DDL, VOLUME_FACTORS_DDL
 from factorlake.session import fresh_dir
 from factorlake.sources import tables
@@ -128,26 +134,26 @@ def price_volatility_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _frame(spark, tables_dir).select("symbol", "trade_date", "price_volatility_7d")
 
 
-def _write_and_read(spark, df, name, ddl, partitions):
+def _write_and_read(spark, df, name, ddl, partitions, cluster=True):
     path = fresh_dir(spark, name)
-    lake.write_table(df, path, partitions)
+    lake.write_table(df, path, partitions, cluster=cluster)
     return lake.read_lake_table(spark, path, ddl, partitions)
 
 
 def price_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PriceFactors, written partitioned by symbol and year, read back."""
     df = price_factors(_frame(spark, tables_dir))
-    return _write_and_read(spark, df, "price_factors", PRICE_FACTORS_DDL, BAR_TABLE_PARTITIONS)
+    return _write_and_read(spark, df, "price_factors", PRICE_FACTORS_DDL, BAR_TABLE_PARTITIONS, CLUSTER_FRAME_WRITES)
 
 
 def volume_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = volume_factors(_frame(spark, tables_dir))
-    return _write_and_read(spark, df, "volume_factors", VOLUME_FACTORS_DDL, BAR_TABLE_PARTITIONS)
+    return _write_and_read(spark, df, "volume_factors", VOLUME_FACTORS_DDL, BAR_TABLE_PARTITIONS, CLUSTER_FRAME_WRITES)
 
 
 def impact_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = impact_factors(_frame(spark, tables_dir))
-    return _write_and_read(spark, df, "impact_factors", IMPACT_FACTORS_DDL, BAR_TABLE_PARTITIONS)
+    return _write_and_read(spark, df, "impact_factors", IMPACT_FACTORS_DDL, BAR_TABLE_PARTITIONS, CLUSTER_FRAME_WRITES)
 
 
 def fundamentals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,9 +103,9 @@ def read_lake_table(
     return spark.read.format(fmt).schema(table_ddl(ddl, partition_cols)).load(path).select(*cols)
 
 
-def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet", cluster: bool = True) -> None:
     """Replace ``path`` with ``df`` partitioned by symbol only."""
-    write_table(df, path, ["symbol"], fmt=fmt)
+    write_table(df, path, ["symbol"], fmt=fmt, cluster=cluster)
 
 
 def object_store_options(environ: dict | None = None) -> dict:
@@ -127,13 +127,15 @@ def object_store_options(environ: dict | None = None) -> dict:
     return opts
 
 
-def write_to_uri(df: DataFrame, uri: str, fmt: str = "parquet", environ: dict | None = None) -> None:
+def write_to_uri(
+    df: DataFrame, uri: str, fmt: str = "parquet", environ: dict | None = None, cluster: bool = True
+) -> None:
     """Write ``df`` partitioned by symbol to ``uri`` (``s3a://``, ``file://``...).
 
     Credentials and endpoint come from the environment and are passed as
     per-write Hadoop options, never logged.
     """
-    write_table(df, uri, ["symbol"], fmt=fmt, options=object_store_options(environ))
+    write_table(df, uri, ["symbol"], fmt=fmt, options=object_store_options(environ), cluster=cluster)
 
 
 def compact_table(
