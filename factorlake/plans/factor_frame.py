@@ -10,10 +10,6 @@ one cached frame costs one pass.
 
 Daily bars are few per symbol (one per trading day), so a symbol partition
 stays small however many snapshots or ticks the symbol has.
-
-The frame leaves Spark hash-partitioned by symbol, so a table partitioned by
-symbol (and a date field) can be written from it without another shuffle:
-each table partition is written by exactly one task, as one file.
 """
 
 from __future__ import annotations
@@ -25,10 +21,6 @@ from factorlake.functions import factors as fx
 from factorlake.functions.windows import by_symbol, sql_trailing_rows, trailing_rows
 from factorlake.numeric import rnd, rnd_sql
 
-# Whether writes of tables projected from the frame, partitioned by symbol,
-# need a clustering shuffle first: they do not (see the module docstring).
-CLUSTER_FRAME_WRITES = False
-
 PRICE_COLUMNS = ["symbol", "trade_date", "close", "prev_close", "price_change_pct", "ma_5", "ma_20"]
 VOLUME_COLUMNS = ["symbol", "trade_date", "volume", "avg_volume_7d", "volume_spike_ratio"]
 IMPACT_COLUMNS = [

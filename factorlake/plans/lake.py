@@ -68,8 +68,11 @@ def write_table(
     partition is written by one task into one file (or a few, when
     ``max_records_per_file`` caps file size) instead of one small file per
     task.  ``dynamic=True`` replaces only the partitions present in ``df``.
-    ``cluster=False`` skips that shuffle (each task then writes its own file
-    per partition; compact afterwards).
+    ``cluster=False`` skips that shuffle: right for rows already
+    hash-partitioned by the leading partition column (each partition is then
+    still written by one task) or for a batch touching few partitions;
+    otherwise each task writes its own file per partition (compact
+    afterwards).
     """
     out = with_partition_fields(df, partition_cols)
     if cluster:
