@@ -29,14 +29,8 @@ ROUNDS = 4
 STRETCH = 32
 LETTERS = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
-
-
-def load_pieces(tokenizer_dir: str) -> dict[str, int]:
-    """The vocabulary's lower-case pieces of letters; a leading mark stands for the start of a word."""
-    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, VOCABULARY))
-    pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    fit = (p for p in pieces if p == p.lower() and re.fullmatch(rf"{WORD_START}?[^\W\d_]*", p) and p)
-    return {p: i for i, p in enumerate(dict.fromkeys(fit))}
+#: Odd multipliers of the hash for pieces.
+BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def words_of(text: str) -> list[str]:
@@ -47,23 +41,61 @@ def words_of(text: str) -> list[str]:
     return [w[i : i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) * MIX
+
+
+class Vocabulary:
+    """Pieces by a hash that grows letter by letter, so that all substrings of many words are looked up at once."""
+
+    def __init__(self, pieces: list[str]):
+        self.size, self.longest = len(pieces), max(map(len, pieces), default=0)
+        hashes, self.begins = np.zeros(len(pieces), np.uint64), np.zeros(1 << 20, bool)
+        for i, piece in enumerate(pieces):
+            h = 0
+            for code in _codes(piece).tolist():
+                h = (h * int(BASE) + code) % (1 << 64)
+                self.begins[h >> 44] = True
+            hashes[i] = h
+        self.pieces = np.argsort(hashes)
+        self.hashes = hashes[self.pieces]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The piece of each hash, or -1."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), self.size - 1)
+        return np.where(self.hashes[at] == hashes, self.pieces[at], -1)
+
+
+def load_vocabulary(tokenizer_dir: str) -> Vocabulary:
+    """The vocabulary's lower-case pieces of letters; a leading mark stands for the start of a word."""
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, VOCABULARY))
+    pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
+    fit = (p for p in pieces if p == p.lower() and re.fullmatch(rf"{WORD_START}?[^\W\d_]*", p) and p)
+    return Vocabulary(list(dict.fromkeys(fit)))
+
+
 class Segmentations:
     """All pieces that fit into some words: ``(word, start, end, piece)``, grouped by end."""
 
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        unknown, longest = len(pieces), max(map(len, pieces))
-        rows = []
-        for k, word in enumerate(words):
-            marked = WORD_START + word
-            for end in range(1, len(marked) + 1):
-                row = [(k, s, end, pieces[p]) for s in range(max(0, end - longest), end) if (p := marked[s:end]) in pieces]
-                if not row or row[-1][1] != end - 1:  # any single letter can stand alone
-                    row.append((k, end - 1, end, unknown))
-                rows += row
-        table = np.array(rows, np.int32).reshape(-1, 4)
-        self.table = table[np.argsort(table[:, 2], kind="stable")]
+    def __init__(self, words: list[str], vocabulary: Vocabulary):
         self.lengths = np.array([len(w) + 1 for w in words], np.int64)
-        self.by_end = np.searchsorted(self.table[:, 2], np.arange(1, (self.lengths.max() if words else 0) + 2))
+        codes = _codes("".join(WORD_START + w for w in words))
+        word = np.repeat(np.arange(len(words)), self.lengths)
+        ends = np.cumsum(self.lengths)
+        begin, left = np.arange(len(codes)) - (ends - self.lengths)[word], ends[word] - np.arange(len(codes))
+        at, h, rows = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
+        for length in range(1, vocabulary.longest + 1):
+            h = h * BASE + codes[at + length - 1]
+            piece = vocabulary.find(h)
+            if length == 1:  # any single letter can stand alone
+                piece[piece < 0] = vocabulary.size
+            hit = piece >= 0
+            rows.append(np.stack([word[at[hit]], begin[at[hit]], begin[at[hit]] + length, piece[hit]], axis=1))
+            more = (left[at] > length) & vocabulary.begins[(h >> np.uint64(44)).astype(np.int64)]
+            at, h = at[more], h[more]
+        table = np.concatenate(rows) if rows else np.zeros((0, 4), np.int64)
+        self.table = table[np.lexsort((table[:, 0], table[:, 2]))]
+        self.by_end = np.searchsorted(self.table[:, 2], np.arange(1, self.lengths.max(initial=0) + 2))
 
     def forward(self, p: np.ndarray) -> np.ndarray:
         """``[position, word, language]``: probability of each word's beginning up to a position."""
@@ -91,20 +123,21 @@ class Segmentations:
         return uses
 
 
-def learn(samples: dict[str, list[str]], pieces: dict[str, int], rounds: int = ROUNDS) -> tuple[list[str], np.ndarray]:
+def learn(samples: dict[str, list[str]], vocabulary: Vocabulary, rounds: int = ROUNDS) -> tuple[list[str], np.ndarray]:
     """Languages in order, and the probability of each piece (and of an unknown letter, last) in each."""
     languages, columns = sorted(samples), []
     for language in languages:
         counts = Counter(w for text in samples[language] for w in words_of(text))
-        seen, p = Segmentations(list(counts), pieces), np.full((len(pieces) + 1, 1), 1 / (len(pieces) + 1))
+        size = vocabulary.size + 1
+        seen, p = Segmentations(list(counts), vocabulary), np.full((size, 1), 1 / size)
         for _ in range(rounds if counts else 0):
             uses = seen.expected(p, np.array(list(counts.values()), float)) + 0.01
             p = (uses / uses.sum())[:, None]
         columns.append(p)
-    return languages, np.hstack(columns) if columns else np.ones((len(pieces) + 1, 0))
+    return languages, np.hstack(columns) if columns else np.ones((vocabulary.size + 1, 0))
 
 
-def predictor(languages: list[str], p: np.ndarray, pieces: dict[str, int]):
+def predictor(languages: list[str], p: np.ndarray, vocabulary: Vocabulary):
     """A column function from text to ``struct(lang_pred, score)``."""
 
     @F.pandas_udf("lang_pred string, score double")
@@ -114,7 +147,7 @@ def predictor(languages: list[str], p: np.ndarray, pieces: dict[str, int]):
         words = list(number)
         logs = np.empty((len(words), len(languages)))
         for i in range(0, len(words), 20_000):
-            part = Segmentations(words[i : i + 20_000], pieces)
+            part = Segmentations(words[i : i + 20_000], vocabulary)
             logs[i : i + 20_000] = np.log(part.forward(p)[part.lengths, np.arange(len(part.lengths))])
         out = []
         for doc in docs:
@@ -148,8 +181,8 @@ def train(docs: DataFrame, tokenizer_dir: str, sample: int = SAMPLE):
     samples: dict[str, list[str]] = {}
     for row in texts.where("text is not null").toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["text"])
-    pieces = load_pieces(tokenizer_dir)
-    return predictor(*learn(samples, pieces), pieces)
+    vocabulary = load_vocabulary(tokenizer_dir)
+    return predictor(*learn(samples, vocabulary), vocabulary)
 
 
 def identify_languages(docs: DataFrame, tokenizer_dir: str, sample: int = SAMPLE) -> DataFrame:

@@ -9,8 +9,6 @@ few, all windows grow, which takes the place of building indexes for larger radi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,13 +18,13 @@ from factorlake.llm.storage import read_columns
 
 K = 20
 #: Sorted arrays per block, and the share of them in which a vector must collide with the query.
-PROJECTIONS, THRESHOLD = 64, 0.75
+PROJECTIONS, THRESHOLD = 48, 0.85
 #: First half-width of the windows in standard deviations of the projections, and its growth.
-WIDTH, GROWTH = 1.05, 1.12
+WIDTH, GROWTH = 1.3, 1.12
 #: Vectors to compare exactly before a query is done: this many, and this share of the block.
 VERIFIED, VERIFIED_SHARE = 200, 0.2
 #: Vectors, and queries, that meet in one task.
-BLOCK = 8192
+BLOCK = 16384
 
 
 class Projections:
@@ -91,22 +89,24 @@ def nearest(vectors: DataFrame, is_query, k: int = K, block: int = BLOCK) -> Dat
     asked = queries.withColumn("q", own(query_blocks, 2)).withColumn("b", every(blocks))
 
     def search(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        queries, near, scores = [], [], []
         if len(found) and len(asked):
             ids, index = found["vec_id"].to_numpy(), Projections(np.stack(found["embedding"].to_numpy()))
             wanted = k + 1 + VERIFIED + int(VERIFIED_SHARE * len(ids))
             for query_id, query in zip(asked["vec_id"], asked["embedding"]):
                 at = index.candidates(query, wanted)
                 at = at[ids[at] != query_id]
-                scores = (index.vectors[at] * query).sum(axis=1)
-                best = np.lexsort((ids[at], -scores))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                products = np.einsum("ij,j->i", index.vectors[at], query)
+                best = np.lexsort((ids[at], -products))[:k]
+                queries += [query_id] * len(best)
+                near += ids[at[best]].tolist()
+                scores += products[best].tolist()
+        return pd.DataFrame({"query_id": queries, "vec_id": near, "score": scores})
 
     keys = ["dims", "b", "q"]
-    near = data.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    found = data.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
