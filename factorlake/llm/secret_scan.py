@@ -109,9 +109,11 @@ def find_secrets(docs: DataFrame, weights: list[float]) -> DataFrame:
     character models add where no known format matched.  Null and empty texts have no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    known = []
-    for kind, (pattern, group, least) in enumerate(FORMATS.values()):
-        known.append(F.filter(_spans(text, pattern, kind, group), lambda s, least=least: F.length(s["value"]) >= least))
+    long_enough = lambda least: lambda span: F.length(span["value"]) >= least
+    known = [
+        F.filter(_spans(text, pattern, kind, group), long_enough(least))
+        for kind, (pattern, group, least) in enumerate(FORMATS.values())
+    ]
     found = docs.select(
         "doc_id", *(k.alias(name) for k, name in zip(known, FORMATS)), _spans(text, CANDIDATE, len(FORMATS), 0).alias("candidates")
     ).withColumn("base", F.array_sort(F.concat(*FORMATS)))
