@@ -6,6 +6,9 @@ Streaming jobs read the raw table file of ``tables_dir`` as their feed.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +46,14 @@ def write_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_to_object_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes price factors partitioned by symbol to a URI (here a file:// URI)."""
-    uri = "file://" + fresh_dir(spark, "object_store").removeprefix("file:")
+    """Writes price factors partitioned by symbol to a new folder under ``FACTOR_STORE_URI``.
+
+    Without that environment variable the session's shared folder takes its place.
+    """
+    store = os.environ.get("FACTOR_STORE_URI")
+    uri = f"{store.rstrip('/')}/price_factors-{uuid.uuid4().hex}" if store else fresh_dir(spark, "object_store")
     lake.write_to_uri(_price_rows(spark, tables_dir), uri)
-    return lake.read_lake_table(spark, uri, PRICE_FACTORS_DDL, ["symbol"])
+    return lake.read_lake_table(spark, uri, PRICE_FACTORS_DDL, ["symbol"], options=lake.object_store_options())
 
 
 def zorder_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,27 +84,27 @@ def scheduled_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_factor_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = streams.read_feed(spark, tables_dir, "snapshots", glob="snapshots.parquet")
+    feed = streams.read_table_feed(spark, tables_dir, "snapshots")
     return streams.incremental_factor_refresh(spark, feed, fresh_dir(spark, "lake"), fresh_dir(spark, "checkpoint"))
 
 
 def stream_tick_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = streams.read_feed(spark, tables_dir, "ticks", glob="ticks.parquet")
+    feed = streams.read_table_feed(spark, tables_dir, "ticks")
     return streams.stream_tick_dedupe(spark, feed, fresh_dir(spark, "trades"), fresh_dir(spark, "checkpoint"))
 
 
 def stream_tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = streams.read_feed(spark, tables_dir, "ticks", glob="ticks.parquet")
+    feed = streams.read_table_feed(spark, tables_dir, "ticks")
     return streams.stream_tick_bars(spark, feed, fresh_dir(spark, "tick_bars"), fresh_dir(spark, "checkpoint"))
 
 
 def stream_news_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = streams.read_feed(spark, tables_dir, "news", glob="news.parquet")
+    feed = streams.read_table_feed(spark, tables_dir, "news")
     return streams.stream_news_sentiment(spark, feed, fresh_dir(spark, "sentiment"), fresh_dir(spark, "checkpoint"))
 
 
 def stream_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = streams.read_feed(spark, tables_dir, "responses", glob="responses.parquet")
+    feed = streams.read_table_feed(spark, tables_dir, "responses")
     return streams.stream_response_ingest(
         spark, feed, fresh_dir(spark, "raw"), fresh_dir(spark, "outcomes"), fresh_dir(spark, "checkpoint")
     )

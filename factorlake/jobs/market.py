@@ -10,7 +10,9 @@ from factorlake.jobs.snapshot_factors import VERSION_A, VERSION_B, _bars, _frame
 from factorlake.operators import news as N
 from factorlake.operators import ticks as T
 from factorlake.plans import analytics as A
+from factorlake.operators.fundamentals import fundamentals
 from factorlake.plans import lake
+from factorlake.plans import market_quality as Q
 from factorlake.plans import sentiment_model as SM
 from factorlake.operators.ticks import USABLE_TRADES_CTE_SQL
 from factorlake.plans.factor_frame import FACTOR_FRAME_SQL, factor_frame
@@ -56,6 +58,21 @@ def local_session_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def intraday_vwap_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = [tables.read_table(spark, tables_dir, t) for t in ("ticks", "symbols", "venues")]
+    return Q.intraday_vwap_factors(*raw, _bars(spark, tables_dir))
+
+
+def split_adjusted_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.split_adjusted_bars(_bars(spark, tables_dir), tables.corporate_actions(spark, tables_dir))
+
+
+def factor_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sessions = local_session_bars(spark, tables_dir).select("trade_date")
+    reports = fundamentals(tables.snapshots(spark, tables_dir))
+    return Q.factor_coverage_daily(_frame(spark, tables_dir), sessions, tables.symbols(spark, tables_dir), reports)
+
+
 def approx_trades_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.approx_trades_daily(tables.ticks(spark, tables_dir))
 

@@ -52,12 +52,13 @@ def daily_run(
         stage = "refresh"
         snapshots = existing_snapshots.select(*snapshot_files.DOCUMENT_COLUMNS, "file_name").unionByName(
             snapshot_files.snapshot_table(spark, raw_dir)
-        ).dropDuplicates(["file_name"])
+        )  # bars and reports are de-duplicated by fetch time, so repeated snapshots do no harm
         refresh_factor_lake(spark, snapshots, lake_dir).collect()
         bars = read_factor_table(spark, lake_dir, "price_factors").agg(F.count(F.lit(1)).alias("bars"))
     except Exception as e:
-        alert(mask_token_text(f"daily run failed in {stage}: {type(e).__name__}: {e}"))
-        raise
+        message = mask_token_text(f"daily run failed in {stage}: {type(e).__name__}: {e}")
+        alert(message)
+        raise RuntimeError(message) from None  # the original text may hold the vendor token
     attempts_n, saved = int(summary["attempts"]), int(summary["saved"])
     return bars.select(
         F.lit(attempts_n).cast("bigint").alias("attempts"),

@@ -82,8 +82,9 @@ def write_table(
         out = out.sortWithinPartitions(*order)
     writer = out.write.format(fmt).mode("overwrite").partitionBy(*partition_cols)
     # Into a new path a dynamic overwrite equals a plain one, minus the staging moves.
-    if dynamic and path_exists(df.sparkSession, path):
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Always explicit: the session's own mode must not decide which partitions survive.
+    mode = "dynamic" if dynamic and path_exists(df.sparkSession, path) else "static"
+    writer = writer.option("partitionOverwriteMode", mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     for k, v in (options or {}).items():
@@ -99,11 +100,16 @@ def table_ddl(ddl: str, partition_cols: list[str]) -> str:
 
 
 def read_lake_table(
-    spark: SparkSession, path: str, ddl: str, partition_cols: list[str], fmt: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    ddl: str,
+    partition_cols: list[str],
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
     """Read a written table with its declared schema; returns the ``ddl`` columns."""
     cols = [f.name for f in struct_of(ddl).fields]
-    return spark.read.format(fmt).schema(table_ddl(ddl, partition_cols)).load(path).select(*cols)
+    return spark.read.format(fmt).options(**(options or {})).schema(table_ddl(ddl, partition_cols)).load(path).select(*cols)
 
 
 def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet", cluster: bool = True) -> None:
@@ -170,6 +176,12 @@ def _bucket(col: str, boundaries: list) -> Column:
     return F.size(F.filter(arr, lambda b: b < F.col(col)))
 
 
+def _text_rank(col: str) -> Column:
+    """A number that orders texts by their first six bytes."""
+    start = F.rpad(F.hex(F.substring(F.col(col).cast("binary"), 1, 6)), 12, "0")
+    return F.conv(start, 16, 10).cast("double")
+
+
 def z_value(bucket_cols: list[Column], bits: int) -> Column:
     """Interleave the low ``bits`` bits of each bucket index (Morton order)."""
     z = F.lit(0).cast("long")
@@ -190,7 +202,7 @@ def zorder_table(
     cluster_cols: list[str],
     fmt: str = "parquet",
     bits: int = 8,
-    rows_per_file: int = 100_000,
+    files_per_partition: int = 8,
 ) -> DataFrame:
     """Cluster ``src`` by an interleaved order of ``cluster_cols`` into ``dst``.
 
@@ -198,7 +210,8 @@ def zorder_table(
     quantiles (one aggregate job; the boundary list is bounded by
     ``2**bits`` values per column), the bucket indexes are bit-interleaved
     into a Z-value, and rows are range-partitioned and sorted by it, so each
-    file covers a narrow range of every clustering column.  Partition
+    file covers a narrow range of every clustering column.  Each partition gets
+    about ``files_per_partition`` files; raise it for large partitions.  Partition
     columns are constant within a partition and cannot be clustered.
     """
     if not cluster_cols:
@@ -217,17 +230,16 @@ def zorder_table(
         if dtype in ("date", "timestamp", "timestamp_ntz"):
             keyed = keyed.withColumn(f"_k_{c}", F.unix_micros(F.col(c).cast("timestamp")).cast("double"))
         elif dtype == "string":
-            keyed = keyed.withColumn(f"_k_{c}", F.xxhash64(c).cast("double"))
+            keyed = keyed.withColumn(f"_k_{c}", _text_rank(c))
         else:
             keyed = keyed.withColumn(f"_k_{c}", F.col(c).cast("double"))
         numeric_cols.append(f"_k_{c}")
     qs = keyed.agg(*[F.percentile_approx(k, probs, 1000).alias(k) for k in numeric_cols]).first()
     buckets = [_bucket(k, sorted(set(qs[k] or []))) for k in numeric_cols]
-    rows = table.count()
-    n_files = max(1, -(-rows // rows_per_file))
+    keyed = with_partition_fields(keyed, partition_cols)
+    n_files = files_per_partition * max(1, keyed.select(*partition_cols).distinct().count())
     ordered = (
-        with_partition_fields(keyed, partition_cols)
-        .withColumn("_z", z_value(buckets, bits))
+        keyed.withColumn("_z", z_value(buckets, bits))
         .repartitionByRange(n_files, *[F.col(c) for c in partition_cols], F.col("_z"))
         .sortWithinPartitions(*partition_cols, "_z")
         .drop("_z", *numeric_cols)

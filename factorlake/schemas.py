@@ -55,6 +55,7 @@ TABLE_DDL = {
         "article_id BIGINT, symbol STRING, published_at TIMESTAMP, fetched_at TIMESTAMP, source STRING, "
         "category STRING, headline STRING, summary STRING, url STRING, sentiment DOUBLE"
     ),
+    "corporate_actions": "action_id BIGINT, symbol STRING, ex_date DATE, split_ratio DOUBLE, cash_dividend DOUBLE",
 }
 
 # Factor table layouts (column order is the stored order).

@@ -43,3 +43,7 @@ def symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def venues(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "venues")
+
+
+def corporate_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "corporate_actions")

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["venues", "symbols", "ticks", "snapshots", "responses", "news"]
+TABLES = ["venues", "symbols", "ticks", "snapshots", "responses", "news", "corporate_actions"]
 
 
 def data_dir(name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -108,11 +109,65 @@ def test_zorder_rejects_partition_columns_and_keeps_rows(spark, small_dir):
     lake.write_table(rows, src, ["symbol"])
     with pytest.raises(ValueError):
         lake.zorder_table(spark, src, _tmp() + "/z", PRICE_FACTORS_DDL, ["symbol"], ["symbol", "close"])
-    out = lake.zorder_table(spark, src, _tmp() + "/z", PRICE_FACTORS_DDL, ["symbol"], ["trade_date", "close"],
-                            rows_per_file=50)
+    out = lake.zorder_table(spark, src, _tmp() + "/z", PRICE_FACTORS_DDL, ["symbol"], ["trade_date", "close"])
     assert _rows(out) == _rows(rows)
 
 
+def _files_in_range(table, column, low, high):
+    """Data files whose smallest and largest ``column`` overlap the range."""
+    spans = table.groupBy(F.input_file_name()).agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+    return spans.where((F.col("lo") <= F.lit(high)) & (F.col("hi") >= F.lit(low))).count()
+
+
+def test_zorder_narrows_files_for_each_column(spark, small_dir):
+    rows = price_factors(factor_frame(dedupe_elements(dated_elements(tables.snapshots(spark, small_dir)))))
+    src, dst = _tmp() + "/t", _tmp() + "/z"
+    rows.withColumn("trade_year", F.year("trade_date")).repartition(16, F.rand(1)).write.partitionBy("trade_year").parquet(src)
+    before = lake.read_lake_table(spark, src, PRICE_FACTORS_DDL, ["trade_year"])
+    after = lake.zorder_table(spark, src, dst, PRICE_FACTORS_DDL, ["trade_year"], ["close", "symbol"], files_per_partition=16)
+    for column in ("close", "symbol"):
+        value = sorted(r[0] for r in rows.select(column).collect() if r[0] is not None)[40]
+        assert _files_in_range(after, column, value, value) < _files_in_range(before, column, value, value), column
+
+
+def test_full_overwrite_ignores_the_sessions_mode(spark):
+    path = _tmp() + "/t"
+    row = lambda symbol: spark.createDataFrame([(symbol, None, 1.0, None, None, None, None)], PRICE_FACTORS_DDL)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for symbol in ("OLD", "NEW"):
+            lake.write_by_symbol(row(symbol), path)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r["symbol"] for r in lake.read_lake_table(spark, path, PRICE_FACTORS_DDL, ["symbol"]).collect()] == ["NEW"]
+
+
+def test_streams_read_tables_stored_as_several_files(spark, small_dir):
+    from factorlake.jobs import ingestion, lake_jobs, market, snapshot_factors
+
+    folder = _tmp()
+    for t in ("snapshots", "ticks", "news", "responses"):
+        _land_in_files(tables.read_table(spark, small_dir, t), 3, f"{folder}/{t}.parquet")
+    outcomes = ingestion.ingest_responses_to_snapshots(spark, folder).select("attempt_id", "symbol", "saved", "failed_endpoint")
+    trades = market.tick_dedupe(spark, folder).select("trade_id", "symbol", "ts", "price", "qty", "venue")
+    for stream, batch in [
+        (lake_jobs.stream_tick_dedupe, trades),
+        (lake_jobs.stream_tick_bars, market.resample_ticks_daily(spark, folder)),
+        (lake_jobs.stream_news_sentiment, market.news_sentiment_score(spark, folder)),
+        (lake_jobs.stream_response_ingest, outcomes),
+        (lake_jobs.incremental_factor_refresh, snapshot_factors.price_factors_job(spark, folder)),
+    ]:
+        assert _rows(stream(spark, folder)) == _rows(batch), stream.__name__
+
+
+def test_a_mistyped_field_is_null_and_its_file_is_good(spark):
+    raw = _tmp()
+    with open(f"{raw}/AB_20240101_000000.json", "w") as fh:  # made up for this test
+        fh.write('{\n  "symbol": "AB",\n  "metrics": {"metric": {"peTTM": "N/A", "beta": 1.5}}\n}')
+    row = snapshot_files.read_snapshot_documents(spark, raw).first()
+    assert not row["corrupt"] and row["symbol"] == "AB" and row["metrics"]["metric"]["peTTM"] is None
+
+
 def test_numeric_looking_ticker_stays_text(spark):
     df = spark.createDataFrame([("004213", None, 1.0, None, None, None, None)], PRICE_FACTORS_DDL)
     path = _tmp() + "/t"
@@ -126,8 +181,12 @@ def test_lookup_prunes_partitions(spark, small_dir):
     path = _tmp() + "/t"
     lake.write_table(rows, path, ["symbol", "trade_year"])
     out = lake.factor_lookup(spark, path, PRICE_FACTORS_DDL, ["QHTVX"], "2024-01-01", "2024-12-31")
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "QHTVX" in plan
+    # Every file of other partitions is unreadable now, so a lookup that opened one would fail.
+    for other in glob.glob(f"{path}/symbol=*/trade_year=*/*.parquet"):
+        if "symbol=QHTVX/trade_year=2024" not in other:
+            with open(other, "w") as fh:
+                fh.write("no Parquet")
+    assert out.count() > 0
     assert lake.factor_lookup(spark, path, PRICE_FACTORS_DDL, [], "2024-01-01", "2024-12-31").count() == 0
 
 
@@ -142,8 +201,7 @@ def test_corrupt_snapshot_file_is_a_flagged_row(spark, small_dir):
     raw = _tmp()
     snapshot_files.write_snapshot_files(tables.snapshots(spark, small_dir), raw)
     # A truncated document, made up for this test.
-    os.makedirs(f"{raw}/file_name=BROKEN_20240101_000000.json")
-    with open(f"{raw}/file_name=BROKEN_20240101_000000.json/part-0.json", "w") as fh:
+    with open(f"{raw}/BROKEN_20240101_000000.json", "w") as fh:
         fh.write('{"symbol": "BROKEN", "timestamp": "2024')
     out = snapshot_files.read_snapshot_files(spark, raw)
     bad = out.where("corrupt").collect()
@@ -183,7 +241,7 @@ def test_fetcher_reports_failures_as_rows(spark):
 
     out = vendor.fetch_vendor_responses(symbols, "2025-06-30 00:00:00", transport, requests_per_second=1000,
                                         partitions=2)
-    attempts = ingest.attempt_status(out.withColumn("response_id", F.monotonically_increasing_id()))
+    attempts = ingest.attempt_status(out)
     res = {r["symbol"]: r for r in attempts.collect()}
     assert set(res) == {"GOOD", "DENY"}
     assert res["GOOD"]["complete"] and not res["DENY"]["complete"]
