@@ -26,7 +26,6 @@ from factorlake.session import fresh_dir
 #: Smaller payloads are always stored in full.
 MIN_SHARED_BYTES = 1000
 CHUNK = 1 << 20
-INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string"
 
 
 def with_originals(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
