@@ -10,7 +10,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorlake.jobs.snapshot_factors import BAR_TABLE_PARTITIONS, _frame
 from factorlake.plans import lake

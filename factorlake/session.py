@@ -37,13 +37,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/factorlake/{name}-{uuid.uuid4().hex}"
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run (Hadoop FS, any scheme)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

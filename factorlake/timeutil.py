@@ -63,11 +63,6 @@ def parse_fetch_time(s: Column) -> Column:
     return F.when(ok, parsed)
 
 
-def fetch_date(s: Column) -> Column:
-    """Date held in the first eight characters (yyyyMMdd) of a fetch time."""
-    return F.to_date(parse_fetch_time(s))
-
-
 def format_utc_fetch_time(ts: Column) -> Column:
     """An instant formatted as ``yyyyMMdd_HHmmss`` in UTC."""
     return F.date_format(utc_wall_clock(ts), "yyyyMMdd_HHmmss")
