@@ -13,7 +13,9 @@ from factorlake.plans import analytics as A
 from factorlake.operators.fundamentals import fundamentals
 from factorlake.plans import lake
 from factorlake.plans import market_quality as Q
+from factorlake.plans import research as R
 from factorlake.plans import sentiment_model as SM
+from factorlake.plans.enriched import enriched_factors
 from factorlake.operators.ticks import USABLE_TRADES_CTE_SQL
 from factorlake.plans.factor_frame import FACTOR_FRAME_SQL, factor_frame
 from factorlake.session import fresh_dir
@@ -67,6 +69,19 @@ def split_adjusted_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.split_adjusted_bars(_bars(spark, tables_dir), tables.corporate_actions(spark, tables_dir))
 
 
+def factor_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.factor_backtest(_frame(spark, tables_dir), tables.corporate_actions(spark, tables_dir))
+
+
+def stock_performance_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.stock_performance_monthly(split_adjusted_bars(spark, tables_dir), tables.symbols(spark, tables_dir))
+
+
+def volatility_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide = enriched_factors(tables.snapshots(spark, tables_dir), tables.news(spark, tables_dir))
+    return R.volatility_forecast_model(wide, tables.corporate_actions(spark, tables_dir))
+
+
 def factor_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = local_session_bars(spark, tables_dir).select("trade_date")
     reports = fundamentals(tables.snapshots(spark, tables_dir))

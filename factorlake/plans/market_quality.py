@@ -31,8 +31,8 @@ def intraday_vwap_factors(ticks: DataFrame, symbols: DataFrame, venues: DataFram
     return daily.join(bars.select("symbol", "trade_date", F.col("close").alias("vendor_close")), ["symbol", "trade_date"], "left")
 
 
-def split_adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Closes and volumes of ``bars`` on the scale of each symbol's last bar.
+def with_adjusted_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """``bars`` with ``adj_close`` and ``adj_volume``: close and volume on the scale of each symbol's last bar.
 
     An action changes the bars before its ``ex_date``, if that is no later than the
     last bar.  Splits divide the close and multiply the volume; a dividend takes
@@ -62,11 +62,13 @@ def split_adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
         later = F.filter(F.coalesce("steps", F.array()), lambda a: a["d"] > F.col("trade_date"))
         return F.aggregate(later, F.lit(1.0), lambda x, a: x * a[name])
 
-    return bars.join(steps, "symbol", "left").select(
-        "symbol", "trade_date", "close", "volume",
-        (F.col("close") * factor("price")).alias("adj_close"),
-        (F.col("volume") * factor("volume")).alias("adj_volume"),
-    )
+    adjusted = {"adj_close": F.col("close") * factor("price"), "adj_volume": F.col("volume") * factor("volume")}
+    return bars.join(steps, "symbol", "left").withColumns(adjusted).drop("steps")
+
+
+def split_adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Closes and volumes of the de-duplicated ``bars``, as traded and adjusted for splits and dividends."""
+    return with_adjusted_prices(bars.select("symbol", "trade_date", "close", "volume"), actions)
 
 
 def factor_coverage_daily(frame: DataFrame, session_dates: DataFrame, symbols: DataFrame, reports: DataFrame) -> DataFrame:
