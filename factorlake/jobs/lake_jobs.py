@@ -105,7 +105,8 @@ def stream_news_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = streams.read_table_feed(spark, tables_dir, "responses")
     return streams.stream_response_ingest(
-        spark, feed, fresh_dir(spark, "raw"), fresh_dir(spark, "outcomes"), fresh_dir(spark, "checkpoint")
+        spark, feed, fresh_dir(spark, "arrived"), fresh_dir(spark, "raw"), fresh_dir(spark, "outcomes"),
+        fresh_dir(spark, "checkpoint"),
     )
 
 

@@ -76,7 +76,10 @@ def write_table(
     """
     out = with_partition_fields(df, partition_cols)
     if cluster:
-        out = out.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in partition_cols])
+        if "symbol" in partition_cols:
+            out = out.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in partition_cols])
+        else:  # a month or year of all symbols can be large: adaptive execution splits it over tasks by size
+            out = out.hint("rebalance", *partition_cols)
     order = [c for c in ("symbol", "trade_date", "report_date") if c in out.columns and c not in partition_cols]
     if order:
         out = out.sortWithinPartitions(*order)

@@ -21,6 +21,8 @@ HELD_ONE_IN = 5
 #: Bars ahead over which volatility is forecast, and the first date that is not learned from.
 HORIZON = 5
 CUT = "2025-07-01"
+#: Moves are compared by their logarithm; this keeps that of a zero move finite.
+LEAST_MOVE = 1e-4
 
 
 def factor_backtest(frame: DataFrame, actions: DataFrame) -> DataFrame:
@@ -78,10 +80,11 @@ def stock_performance_monthly(adjusted: DataFrame, symbols: DataFrame) -> DataFr
 
 def _indicators() -> dict:
     """What a forecast is made from, all known on the bar's own date; any of it may be NULL."""
-    recent = {f"move_{n}": F.avg("move").over(trailing_rows(n)) for n in (5, 20, 250)}
+    log = lambda move: F.log(move + LEAST_MOVE)
+    recent = {f"move_{n}": log(F.avg("move").over(trailing_rows(n))) for n in (5, 20, 250)}
     return recent | {
-        "volatility": F.col("price_volatility_7d"),
-        "change": F.abs("price_change_pct") / 100,
+        "volatility": log(F.col("price_volatility_7d")),
+        "change": log(F.abs("price_change_pct") / 100),
         "jumps": F.col("jump_risk_index").cast("double"),
         "spike": F.log1p(F.abs("volume_spike_ratio")),
         "volume": F.signum("abnormal_volume_index") * F.log1p(F.abs("abnormal_volume_index")),
@@ -105,8 +108,8 @@ def forecast_rows(enriched: DataFrame, actions: DataFrame) -> DataFrame:
 def volatility_forecast_model(enriched: DataFrame, actions: DataFrame, cut: str = CUT) -> DataFrame:
     """Forecast of each bar's mean absolute move over the next five bars, from ``cut`` on.
 
-    A linear model is fitted on the bars whose next five all lie before ``cut``.  A
-    missing indicator counts as zero and switches on a term of its own.  Without
+    A linear model of its logarithm, so that rare jumps do not raise every forecast, is
+    fitted on the bars whose next five all lie before ``cut``.  A missing indicator counts as zero and switches on a term of its own.  Without
     bars to learn from, ``predicted`` is NULL.
     """
     spark, path = enriched.sparkSession, fresh_dir(enriched.sparkSession, "forecast_rows")
@@ -120,9 +123,10 @@ def volatility_forecast_model(enriched: DataFrame, actions: DataFrame, cut: str
     asked = rows.where(F.col("trade_date") >= F.lit(cut).cast("date"))
     if known.isEmpty():
         return asked.select("symbol", "trade_date", "realized", F.lit(None).cast("double").alias("predicted"))
-    model = LinearRegression(labelCol="realized", regParam=1e-4, solver="l-bfgs").fit(known)
+    known = known.withColumn("label", F.log(F.col("realized") + LEAST_MOVE))
+    model = LinearRegression(regParam=1e-3, solver="l-bfgs").fit(known)
     return model.transform(asked).select(
-        "symbol", "trade_date", "realized", F.greatest("prediction", F.lit(0.0)).alias("predicted")
+        "symbol", "trade_date", "realized", F.greatest(F.exp("prediction") - LEAST_MOVE, F.lit(0.0)).alias("predicted")
     )
 
 
