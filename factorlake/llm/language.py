@@ -167,17 +167,32 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def smallest_hashes(labelled: DataFrame, sample: int) -> DataFrame:
+    """``doc_id, lang`` of the ``sample`` rows of each language with the smallest hash of ``doc_id``.
+
+    Rows are first counted by the leading 16 bits of the hash, which tells how far
+    to look: only rows up to there are ranked, however common a language is.
+    """
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
+    hashed = hashed.withColumn("step", F.shiftright("h", 48))
+    earlier = Window.partitionBy("lang").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = hashed.groupBy("lang", "step").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    # at most ``sample`` steps of a language come before its sample is full
+    near = hashed.join(F.broadcast(steps.where(F.col("before") < sample).select("lang", "step")), ["lang", "step"])
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
+    return near.withColumn("nth", order).where(F.col("nth") <= sample).select("doc_id", "lang")
+
+
 def train(docs: DataFrame, tokenizer_dir: str, sample: int = SAMPLE):
     """Learn from ``sample`` labelled documents of each language at most; returns a ``predictor``.
 
     They are those with the smallest hash of ``doc_id`` outside the held-out
     quarter, so every run picks the same.
     """
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    chosen = labelled.select("doc_id", "lang").withColumn("nth", order).where(F.col("nth") <= sample)
+    chosen = smallest_hashes(labelled, sample).distinct()
     # the sample is bounded, so it can be sent to every task that looks for its texts
-    texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.drop("nth")), ["doc_id", "lang"])
+    texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
     samples: dict[str, list[str]] = {}
     for row in texts.where("text is not null").toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["text"])
