@@ -166,7 +166,16 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group, with all columns."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_doc_id"], "left_semi")
+    """One row of ``docs`` for each near-duplicate group, with all columns.
+
+    It is the one with the smallest ``doc_id``; a null counts as the largest.  Rows
+    are told apart by a number of their own, so ``doc_id`` may repeat or be missing.
+    """
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = saved(docs.withColumn(key, order), "rows")
+    groups = near_duplicate_groups(rows, id_col=key)
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("kept_row"))
+    return rows.join(kept, rows[key]["row"] == kept["kept_row"], "left_semi").drop(key)
