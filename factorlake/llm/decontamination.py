@@ -21,8 +21,10 @@ from factorlake.llm.storage import read_columns
 Q = 10
 #: Edits allowed per character of a benchmark fragment.
 ERROR_RATE = 0.08
-#: Benchmark texts are looked for in fragments of this many characters, less than twice as many in the last.
+#: Benchmark texts are looked for in fragments of this many characters.
 FRAGMENT = 80
+#: Characters between the starts of overlapping fragments: any quote of ``FRAGMENT + STRIDE - 1`` characters holds a whole one.
+STRIDE = 10
 #: Benchmark characters whose index is sent to the tasks at a time (about 40 bytes each).
 INDEX_CHARS = 2_000_000
 SLOTS = 22
@@ -72,32 +74,44 @@ def aligned(fragment: str, region: str, edits: int) -> bool:
     return True
 
 
+def fragments(length: int) -> np.ndarray:
+    """Starts and ends of overlapping parts of a text, of which any long enough quote holds one.
+
+    Longer parts that adjoin come on top: edits crowded into one place weigh less in them.
+    """
+    parts = max(1, length // FRAGMENT)
+    cuts = [length * i // parts for i in range(parts + 1)]
+    last = length - FRAGMENT
+    starts = [*range(0, last, STRIDE), last] if last >= 0 else []
+    return np.array(sorted({*zip(cuts, cuts[1:]), *((a, a + FRAGMENT) for a in starts)}), np.int64).T
+
+
 class Fragments:
     """An index of benchmark texts by q-gram."""
 
     def __init__(self, items: list[tuple[int, str]], q: int = Q, error_rate: float = ERROR_RATE):
-        self.q, self.item, self.text = q, [], []
-        for item_id, text in items:
-            text = plain(text or "")
-            parts = max(1, len(text) // FRAGMENT)
-            cuts = [len(text) * i // parts for i in range(parts + 1)]
-            for a, b in zip(cuts, cuts[1:]):
-                if b - a >= q:
-                    self.item.append(item_id)
-                    self.text.append(text[a:b])
-        lengths = np.array([len(t) for t in self.text], np.int64)
-        # few enough edits that some q-grams must survive them
-        self.edits = np.minimum((error_rate * lengths).astype(np.int64), np.maximum(0, lengths // q - 1))
-        self.bound = np.maximum(1, lengths + 1 - q * (self.edits + 1))
+        self.q, self.error_rate = q, error_rate
+        texts = [(item_id, plain(text or "")) for item_id, text in items]
+        self.item, self.text = [i for i, t in texts if len(t) >= q], [t for _, t in texts if len(t) >= q]
+        limits = [self.limits(*fragments(len(t))) for t in self.text]
+        self.least = np.array([bound.min() for _, bound in limits], np.int64)
         found = [grams(t, q) for t in self.text]
         all_grams = np.concatenate(found) if found else np.array([], np.int64)
         order = np.argsort(all_grams, kind="stable")
-        self.fragment = np.repeat(np.arange(len(found)), [len(g) for g in found])[order]
+        self.source = np.repeat(np.arange(len(found)), [len(g) for g in found])[order]
         self.at = np.concatenate([np.arange(len(g)) for g in found])[order] if found else order
         self.gram, self.first, self.count = np.unique(all_grams[order], return_index=True, return_counts=True)
         self.known = np.zeros(1 << SLOTS, bool)
         self.known[_slot(self.gram)] = True
-        self.width = int(self.edits.max(initial=0)) + 1
+        self.width = max((int(edits.max()) for edits, _ in limits), default=0) + 1
+        self.longest = max(map(len, self.text), default=0)
+
+    def limits(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edits allowed in each fragment, and the q-grams that must be shared then."""
+        lengths = ends - starts
+        # few enough edits that some q-grams must survive them
+        edits = np.minimum((self.error_rate * lengths).astype(np.int64), np.maximum(0, lengths // self.q - 1))
+        return edits, np.maximum(1, lengths + 1 - self.q * (edits + 1))
 
     def found_in(self, text: str) -> list[int]:
         """Ids of the benchmark texts of which a fragment occurs in ``text``."""
@@ -110,26 +124,46 @@ class Fragments:
         entry[entry == len(self.gram)] = 0
         same = self.gram[entry] == own[at]
         at, entry = at[same], entry[same]
-        if len(at) < self.bound.min():
+        if len(at) < self.least.min():
             return []
         times = self.count[entry]
         hit = np.repeat(self.first[entry] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        fragment = self.fragment[hit]
-        band = (np.repeat(at, times) - self.at[hit] + (1 << 20)) // self.width
-        # each hit counts for its own band of diagonals and the one before, so any two neighbours are seen together
-        keys, shared = np.unique(np.concatenate([(band << 24) | fragment, ((band - 1) << 24) | fragment]), return_counts=True)
-        fragment = keys & ((1 << 24) - 1)
-        enough = shared >= self.bound[fragment]
+        band = (np.repeat(at, times) - self.at[hit] + self.longest) // self.width
+        key = (self.source[hit] << 40) | band
+        order = np.argsort(key, kind="stable")
+        keys, first, shared = np.unique(key[order], return_index=True, return_counts=True)
+        # each band of diagonals counts together with the next, so any two neighbours are seen together
+        ends = first + shared
+        ends[:-1] = np.where(keys[1:] == keys[:-1] + 1, ends[1:], ends[:-1])
         leaks: set[int] = set()
-        for key, f in zip(keys[enough], fragment[enough]):
-            if self.item[f] not in leaks:
-                start = ((int(key) >> 24) * self.width) - (1 << 20)
-                k, length = int(self.edits[f]), len(self.text[f])
-                region = text[max(0, start - k) : max(0, start + length + 2 * self.width + k)]
-                if aligned(self.text[f], region, k):
-                    leaks.add(self.item[f])
+        # a fragment shares no more than its whole text does
+        for i in np.flatnonzero(ends - first >= self.least[keys >> 40]):
+            source, start = int(keys[i]) >> 40, (int(keys[i]) & ((1 << 40) - 1)) * self.width - self.longest
+            if self.item[source] not in leaks and self._occurs(source, text, start, self.at[hit[order[first[i] : ends[i]]]]):
+                leaks.add(self.item[source])
         return sorted(leaks)
 
+    def _occurs(self, source: int, text: str, start: int, shared: np.ndarray) -> bool:
+        """Whether a fragment occurs in ``text`` if the benchmark text begins near ``start``, sharing q-grams at ``shared``."""
+        length = len(self.text[source])
+        starts, ends = fragments(length)
+        edits, _ = self.limits(starts, ends)
+        missing = np.arange(length + 1)
+        missing[shared] = length
+        missing = np.minimum.accumulate(missing[::-1])[::-1]  # the next q-gram that is not shared
+        # an edit changes at most q q-grams in a row, which tells how many edits the missing ones take
+        at, needed = starts, np.zeros(len(starts), np.int64)
+        for _ in range(edits.max() + 1):
+            at = missing[at]
+            needed += at <= ends - self.q
+            at = np.minimum(at + self.q, length)
+        enough = needed <= edits
+        for a, b, k in zip(starts[enough].tolist(), ends[enough].tolist(), edits[enough].tolist()):
+            region = text[max(0, start + a - k) : max(0, start + b + 2 * self.width + k)]
+            if aligned(self.text[source][a:b], region, k):
+                return True
+        return False
+
 
 def _blocks(benchmark: DataFrame, index_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
