@@ -2,8 +2,8 @@
 
 Known formats are patterns.  Other secrets are told from ordinary identifiers by
 two Markov models of characters, one of random strings and one of identifiers:
-a candidate is reported if the first explains it much better.  All of it runs as
-built-in column functions.
+every stretch of a longer string that the first explains much better is reported, so
+ordinary words joined to a secret do not hide it.  All of it runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ FORMATS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Shorter strings are too short to tell a random one from a name.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Documents that the labelled strings are drawn from.
 SAMPLE = 2000
-#: Least log-likelihood ratio in all, and for each pair of characters.
+#: Least log-likelihood ratio of a stretch in all, and for each of its characters.
 LEAST_TOTAL, LEAST_MEAN = 15.0, 0.6
 
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -56,7 +57,7 @@ def _spans(text: Column, pattern: str, kind: int, group: int) -> Column:
 
 
 def labelled_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """``(value, is_random)``: digests in the usual encodings, and identifiers made of words.
+    """``(value, is_random)``: digests in the usual encodings, and identifiers made of words and numbers.
 
     Both come from the ``sample`` documents with the smallest hash of ``doc_id``.
     """
@@ -73,6 +74,9 @@ def labelled_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     )
     styles = [F.array_join("w", s) for s in ("_", "-", "/", "")]
     styles += [F.upper(F.array_join("w", "_")), F.array_join(F.transform("w", F.initcap), "")]
+    number = F.pmod(F.xxhash64("w"), F.lit(10**14)).cast("string")
+    styles += [F.concat_ws("=", F.array_join(F.slice("w", 1, 2), "="), number)]
+    styles += [F.concat(F.regexp_replace(number, r"^(\d{4})(\d\d)", "$1-$2-"), F.lit("_"), F.get("w", F.lit(0)))]
     ordinary = threes.select(F.get(F.array(*styles), F.col("nth") % len(styles)).alias("value"))
     return random.select("value", F.lit(True).alias("is_random")).unionAll(ordinary.select("value", F.lit(False)))
 
@@ -94,11 +98,31 @@ def learn(labelled: DataFrame) -> list[float]:
     return weights
 
 
-def _ratio(value: Column, weights: list[float]) -> Column:
+def _random_stretches(value: Column, weights: list[float]) -> Column:
+    """``(start, end)`` in ``value`` of every stretch that looks random.
+
+    A stretch grows as long as its summed ratio stays above zero and near its
+    highest; it ends where the sum was highest.
+    """
     table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
     code = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-    pair = lambda total, i: total + F.get(table, (code(i) - 1) * len(ALPHABET) + code(i + 1) - 1)
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), pair)
+    ratio = lambda i: F.get(table, (code(i) - 1) * len(ALPHABET) + code(i + 1) - 1)
+    kind = "struct<at:int,sum:double,start:int,best:double,end:int,found:array<struct<start:int,end:int>>>"
+
+    def found(done: Column) -> Column:
+        enough = done["best"] >= F.greatest(F.lit(LEAST_TOTAL), LEAST_MEAN * (done["end"] - done["start"]))
+        return F.when(enough, F.concat(done["found"], F.array(F.struct(done["start"], done["end"])))).otherwise(done["found"])
+
+    def step(done: Column, x: Column) -> Column:
+        total = done["sum"] + x
+        over = (total <= 0) | (done["best"] - total >= LEAST_TOTAL)
+        ended = F.struct(done["at"] + 1, F.lit(0.0), done["at"] + 1, F.lit(0.0), done["at"] + 1, found(done))
+        end = F.when(total > done["best"], done["at"] + 2).otherwise(done["end"])
+        longer = F.struct(done["at"] + 1, total, done["start"], F.greatest(done["best"], total), end, done["found"])
+        return F.when(over, ended.cast(kind)).otherwise(longer.cast(kind))
+
+    zero = F.struct(F.lit(0), F.lit(0.0), F.lit(0), F.lit(0.0), F.lit(0), F.array()).cast(kind)
+    return F.aggregate(F.transform(F.sequence(F.lit(1), F.length(value) - 1), ratio), zero, step, found)
 
 
 def find_secrets(docs: DataFrame, weights: list[float]) -> DataFrame:
@@ -118,16 +142,21 @@ def find_secrets(docs: DataFrame, weights: list[float]) -> DataFrame:
         "doc_id", *(k.alias(name) for k, name in zip(known, FORMATS)), _spans(text, CANDIDATE, len(FORMATS), 0).alias("candidates")
     ).withColumn("base", F.array_sort(F.concat(*FORMATS)))
 
-    def looks_random(c: Column) -> Column:
-        apart = ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        ratio = _ratio(c["value"], weights)
-        return apart & (ratio >= F.greatest(F.lit(LEAST_TOTAL), LEAST_MEAN * F.length(c["value"])))
+    def random_parts(c: Column) -> Column:
+        at = lambda offset: (c["start"] + offset).cast("int")
+        return F.transform(
+            _random_stretches(c["value"], weights),
+            lambda s: F.struct(
+                at(s["start"]).alias("start"), c["kind"].alias("kind"), at(s["end"]).alias("end"), F.lit("").alias("value")
+            ),
+        )
 
+    apart = lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     names = F.array(*map(F.lit, [*FORMATS, "random"]))
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ","
     )
-    every = F.array_sort(F.concat("base", F.filter("candidates", looks_random)))
+    every = F.array_sort(F.concat("base", F.filter(F.flatten(F.transform("candidates", random_parts)), apart)))
     return found.select(
         "doc_id",
         *(F.size(name).cast("long").alias(f"n_{name}") for name in FORMATS),
