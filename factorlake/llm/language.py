@@ -27,15 +27,20 @@ SAMPLE = 400
 ROUNDS = 4
 #: Letters scored at a time, so that products of probabilities stay within double precision.
 STRETCH = 32
+#: Log-likelihood per letter that a text in a known language may lack against the labelled ones, and what
+#: every text is granted in all, as a few rare words say little.
+LEAST_FIT, GRANTED = -1.3, 20.0
 LETTERS = re.compile(r"[^\W\d_]+")
+#: The same without parts of numbers, keys and identifiers, which fit no language.
+WHOLE_WORDS = re.compile(r"\b[^\W\d_]++\b")
 WORD_START = "▁"
 #: Odd multipliers of the hash for pieces.
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def words_of(text: str) -> list[str]:
+def words_of(text: str, pattern: re.Pattern = LETTERS) -> list[str]:
     """Runs of letters in lower case, longer ones in stretches of 32."""
-    words = LETTERS.findall(text.lower())
+    words = pattern.findall(text.lower())
     if max(map(len, words), default=0) <= STRETCH:
         return words
     return [w[i : i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
@@ -123,9 +128,12 @@ class Segmentations:
         return uses
 
 
-def learn(samples: dict[str, list[str]], vocabulary: Vocabulary, rounds: int = ROUNDS) -> tuple[list[str], np.ndarray]:
-    """Languages in order, and the probability of each piece (and of an unknown letter, last) in each."""
-    languages, columns = sorted(samples), []
+def learn(samples: dict[str, list[str]], vocabulary: Vocabulary, rounds: int = ROUNDS) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages in order, the probability of each piece (and of an unknown letter, last) in each, and how well they fit.
+
+    The last is the mean log-likelihood per letter of each language's own sample; the start of a word counts as a letter.
+    """
+    languages, columns, typical = sorted(samples), [], []
     for language in languages:
         counts = Counter(w for text in samples[language] for w in words_of(text))
         size = vocabulary.size + 1
@@ -134,30 +142,41 @@ def learn(samples: dict[str, list[str]], vocabulary: Vocabulary, rounds: int = R
             uses = seen.expected(p, np.array(list(counts.values()), float)) + 0.01
             p = (uses / uses.sum())[:, None]
         columns.append(p)
-    return languages, np.hstack(columns) if columns else np.ones((vocabulary.size + 1, 0))
+        logs, times = np.log(seen.forward(p)[seen.lengths, np.arange(len(counts)), 0]), np.array(list(counts.values()), float)
+        typical.append(logs @ times / max(1.0, seen.lengths @ times))
+    return languages, np.hstack(columns) if columns else np.ones((vocabulary.size + 1, 0)), np.array(typical)
+
 
+def predictor(languages: list[str], p: np.ndarray, typical: np.ndarray, vocabulary: Vocabulary):
+    """A column function from text to ``struct(lang_pred, score, fit)``.
 
-def predictor(languages: list[str], p: np.ndarray, vocabulary: Vocabulary):
-    """A column function from text to ``struct(lang_pred, score)``."""
+    ``score`` compares the known languages only; ``fit`` is by how much the text's mean
+    log-likelihood per letter exceeds that of the language's own sample.
+    """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, fit double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         number: dict[str, int] = {}
-        docs = [[number.setdefault(w, len(number)) for w in words_of(t)] if t else [] for t in texts]
+        numbered = lambda words: [number.setdefault(w, len(number)) for w in words]
+        docs = [numbered(words_of(t)) if t else [] for t in texts]
+        whole = [numbered(words_of(t, WHOLE_WORDS)) if t else [] for t in texts]
         words = list(number)
+        letters = np.array([len(w) + 1 for w in words], np.int64)
         logs = np.empty((len(words), len(languages)))
         for i in range(0, len(words), 20_000):
             part = Segmentations(words[i : i + 20_000], vocabulary)
             logs[i : i + 20_000] = np.log(part.forward(p)[part.lengths, np.arange(len(part.lengths))])
         out = []
-        for doc in docs:
+        for doc, fitting in zip(docs, whole):
             if not doc or not languages:
-                out.append((UNKNOWN, 0.0))
+                out.append((UNKNOWN, 0.0, None))
                 continue
             total = logs[doc].sum(axis=0)
             best = int(total.argmax())
-            out.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
-        return pd.DataFrame(out, columns=["lang_pred", "score"])
+            fitting = fitting or doc
+            fit = float((logs[fitting, best].sum() + GRANTED) / letters[fitting].sum() - typical[best])
+            out.append((languages[best], float(1 / np.exp(total - total[best]).sum()), fit))
+        return pd.DataFrame(out, columns=["lang_pred", "score", "fit"]).astype({"fit": float})
 
     return predict
 
@@ -219,7 +238,11 @@ def document_languages(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     return identify_languages(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
 
 
-def drop_unidentified(docs: DataFrame, tokenizer_dir: str, least: float = 0.5) -> DataFrame:
-    """Rows of ``docs``, with all columns, whose text is in a known language with probability ``least`` or more."""
+def drop_unidentified(docs: DataFrame, tokenizer_dir: str, least: float = 0.5, least_fit: float = LEAST_FIT) -> DataFrame:
+    """Rows of ``docs``, with all columns, whose text is in a known language.
+
+    That language has probability ``least`` or more among the known ones, and the text
+    fits it about as well as the labelled texts do, which one in another language does not.
+    """
     found = train(docs, tokenizer_dir)("text")
-    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least) & (found["fit"] >= least_fit))
