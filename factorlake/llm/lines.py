@@ -1,16 +1,24 @@
 """Removing lines that repeat, exactly or with few edits, across documents.
 
-Two lines within ``k`` edits of each other share one of ``k + 1`` segments: cut
-the shorter line into that many pieces, and one of them occurs unchanged in the
-longer line, near its old place.  Every line is indexed by its own segments and by
-those of its substrings that a line of equal or smaller length could have as one.
-Only lines that share a key are compared.
+Up to a tenth of a line's characters may differ.  Only lines that share a key are
+compared; the keys depend on the length.
+
+Lines under ``SHORT`` characters: cut the shorter of two lines into one piece more
+than the edits between them, and one piece occurs unchanged in the longer line, near
+its old place.  Every line is indexed by its own pieces and by those of its
+substrings that a line of equal or smaller length could have as one.
+
+Longer lines: of each ``WINDOW`` successive substrings of ``GRAM`` characters the one
+with the smallest hash is a key.  Lines with ``GRAM + WINDOW - 1`` (26) equal characters
+in a row therefore share a key, wherever they lie.  Changed words leave such a run;
+single letters changed all over a line, one in every 26 or more, may not.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -21,18 +29,29 @@ from pyspark.sql import functions as F
 from factorlake.llm.components import connected_components
 from factorlake.llm.storage import read_columns, saved
 
-MAX_EDITS = 2
+#: Lines may differ by one edit in so many characters of the shorter one, and always by ``LEAST_EDITS``.
+CHARS_PER_EDIT = 10
+LEAST_EDITS = 2
+SHORT = 80
+GRAM, WINDOW = 20, 7
+#: Characters whose keys are computed at a time.
+CHUNK = 1 << 21
 #: Shorter lines (headings, list items) repeat with good reason and always stay.
 MIN_CHARS = 20
 #: Lines of one index key that meet in one task; larger groups are cut into blocks of this size.
 BLOCK = 1024
 
 
+def edit_budget(n: int) -> int:
+    """Edits allowed between a line of ``n`` characters and one at least as long."""
+    return max(LEAST_EDITS, n // CHARS_PER_EDIT)
+
+
 def within_edits(a: str, b: str, k: int) -> bool:
     """Whether ``a`` turns into ``b`` with at most ``k`` edits.
 
-    Bit ``o`` of ``state[d]`` says that the first ``j - k + o`` characters of ``a`` and
-    the first ``j`` of ``b`` are within ``d`` edits; ``2k + 1`` bits hold the band that matters.
+    Bits of ``up`` and ``down`` say where the distance grows or falls from one
+    character of ``a`` to the next, for the part of ``b`` read so far (Myers' algorithm).
     """
     if abs(len(a) - len(b)) > k:
         return False
@@ -43,64 +62,143 @@ def within_edits(a: str, b: str, k: int) -> bool:
     while tail < short - head and a[-1 - tail] == b[-1 - tail]:
         tail += 1
     a, b = a[head : len(a) - tail], b[head : len(b) - tail]
+    if not a or not b:
+        return True
     places: dict[str, int] = defaultdict(int)
     for i, char in enumerate(a):
-        places[char] |= 1 << (i + k)
-    band = (1 << (2 * k + 1)) - 1
-    state = [((1 << (d + 1)) - 1) << k & band for d in range(k + 1)]
-    for j, char in enumerate(b):
-        same = places.get(char, 0) >> j & band
-        before = state
-        state = [before[0] & same]
-        for d in range(1, k + 1):
-            state.append((before[d] & same | before[d - 1] >> 1 | before[d - 1] | state[d - 1] << 1) & band)
-        if not state[k]:
+        places[char] |= 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, distance = every, 0, len(a)
+    for left, char in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(char, 0)
+        level = same | down
+        across = ((same & up) + up ^ up) | same
+        more, less = down | every & ~(across | up), up & across
+        distance += (more >> last & 1) - (less >> last & 1)
+        if distance - left > k:
             return False
-    return bool(state[k] >> (len(a) - len(b) + k) & 1)
-
-
-def _keys(k: int) -> str:
-    """SQL for the index keys of ``line`` with ``n`` characters."""
-    parts = k + 1
-    found = []
-    for shorter in range(k + 1):
-        length = f"(n - {shorter})"
-        for i in range(parts):
-            start = f"({length} * {i} div {parts})"
-            size = f"({length} * {i + 1} div {parts} - {start})"
-            # i edits at most lie before the segment or k - i after it, else an earlier or later one is intact
+        more, less = more << 1 | 1, less << 1
+        up, down = (less | ~(level | more)) & every, more & level & every
+    return distance <= k
+
+
+@cache
+def _pieces(n: int) -> np.ndarray:
+    """Rows ``start, size, tag`` of the substrings that index a line of ``n`` characters among short lines."""
+    found = set()
+    for length in range(n, 0, -1):
+        k = edit_budget(length)
+        shorter = n - length
+        if shorter > k:
+            break
+        for i in range(k + 1 if length < SHORT else 0):
+            start = length * i // (k + 1)
+            size = length * (i + 1) // (k + 1) - start
+            # i edits at most lie before the piece or k - i after it, else an earlier or later one is intact
             for shift in range(max(-i, shorter - (k - i)), min(i, shorter + (k - i)) + 1):
-                found.append(f"xxhash64({length}, {i}, substring(line, int({start} + {shift} + 1), int({size})))")
-    return f"array_distinct(array({', '.join(found)}))"
+                found.add((start + shift, size, length * SHORT + i + 1))
+    return np.array(sorted(found), np.int64).reshape(-1, 3)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(32))
 
 
-def _forest(ids: list[int], lines: list[str], k: int) -> list[tuple[int, int]]:
-    """Links that keep connected what pairs within ``k`` edits connect."""
-    links, left = [], list(range(len(ids)))
+def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``lines`` and index keys, each pair once."""
+    chars = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    sizes = np.array([len(x) for x in lines])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    # A substring's hash is a polynomial of its characters modulo 2**64, from differences of running sums.
+    base = 0x9E3779B97F4A7C15
+    power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(chars), x, np.uint64)]) for x in (base, pow(base, -1, 1 << 64)))
+    sums = np.r_[np.uint64(0), np.cumsum(_mixed(chars + np.uint64(1)) * power[:-1])]
+    owners, keys = [], []
+    for n in np.unique(sizes[sizes < SHORT + edit_budget(SHORT)]).tolist():
+        own, (start, size, tag) = np.flatnonzero(sizes == n), _pieces(n).T
+        at = starts[own][:, None] + start
+        keys.append(_mixed((sums[at + size] - sums[at]) * inverse[at] + _mixed(tag.astype(np.uint64))).ravel())
+        owners.append(np.repeat(own, len(start)))
+    if len(chars) >= GRAM + WINDOW:
+        least = _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:-GRAM])
+        width = 1
+        while width < WINDOW:
+            step = min(width, WINDOW - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        owner = np.repeat(np.arange(len(lines)), sizes)[: len(least)]
+        inside = (np.arange(len(least)) + GRAM + WINDOW - 1 <= ends[owner]) & (sizes[owner] >= SHORT)
+        inside[1:] &= (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
+        owners.append(owner[inside])
+        keys.append(least[inside])
+    if not keys:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    owner, key = np.concatenate(owners), np.concatenate(keys).view(np.int64)
+    order = np.lexsort((key, owner))
+    owner, key = owner[order], key[order]
+    new = np.r_[True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])][: len(key)]
+    return owner[new], key[new]
+
+
+def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        chunk = batch["line"].str.len().cumsum() // CHUNK
+        for _, part in batch.groupby(chunk):
+            owner, key = line_keys(part["line"].tolist())
+            yield pd.DataFrame({"h": part["h"].to_numpy()[owner], "size": part["line"].str.len().to_numpy()[owner], "key": key})
+
+
+def letter_pairs(line: str) -> np.ndarray:
+    """How often adjacent characters occur, in 256 hashed bins.  An edit takes away two pairs at most."""
+    chars = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+    return np.bincount((chars[:-1] * 31 + chars[1:]) & 255, minlength=256)
+
+
+def _forest(ids: list[int], lines: list[str]) -> list[tuple[int, int]]:
+    """Links that keep connected what pairs of nearly equal lines connect."""
+    if len(set(ids)) < 2:
+        return []
+    sizes, pairs = np.array([len(x) for x in lines]), np.stack([letter_pairs(x) for x in lines]).astype(np.int32)
+    links, left = [], np.arange(len(ids))
     while len(left) > 1:
         queue, left = [left[0]], left[1:]
-        while queue and left:
+        while queue and len(left):
             x = queue.pop()
-            near = [y for y in left if ids[x] == ids[y] or within_edits(lines[x], lines[y], k)]
-            if near:
-                links += [(ids[x], ids[y]) for y in near if ids[x] != ids[y]]
-                queue += near
-                gone = set(near)
-                left = [y for y in left if y not in gone]
+            k = np.maximum(LEAST_EDITS, np.minimum(sizes[left], sizes[x]) // CHARS_PER_EDIT)
+            near = np.abs(sizes[left] - sizes[x]) <= k
+            near[near] = np.maximum(pairs[left[near]] - pairs[x], 0).sum(axis=1) <= 2 * k[near]
+            for i in np.flatnonzero(near):
+                y = left[i]
+                near[i] = ids[x] == ids[y] or within_edits(lines[x], lines[y], int(k[i]))
+            links += [(ids[x], ids[y]) for y in left[near] if ids[x] != ids[y]]
+            queue += left[near].tolist()
+            left = left[~near]
     return links
 
 
-def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, block: int = BLOCK) -> DataFrame:
-    """``(a, b)``: links between different ``lines(h, line)`` within ``max_edits`` edits.
+def line_links(lines: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``(a, b)``: links between different, nearly equal ``lines(h, line)`` that share a key.
 
     They connect the same lines as all such pairs would.
     """
-    same_key = Window.partitionBy("key")
+    same_key, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("size")
+    before = F.lag("size").over(by_size)
+    apart = F.col("size") - before > F.greatest(F.lit(LEAST_EDITS), F.floor(before / CHARS_PER_EDIT))
+    same_part = Window.partitionBy("key", "part")
+    # Lines of one key are parted where their lengths differ too much.  Near copies share many keys; those of the same lines count as one.
     shared = (
-        lines.withColumn("n", F.length("line"))
-        .select("h", F.explode(F.expr(_keys(max_edits))).alias("key"))
+        lines.select("h", "line")
+        .mapInPandas(_indexed, "h long, size int, key long")
         .withColumn("n", F.count("*").over(same_key))
         .where("n > 1")
+        .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        .withColumn("part", F.sum("apart").over(by_size))
+        .select("h", F.count("*").over(same_part).alias("n"), F.expr("bit_xor(xxhash64(h))").over(same_part).alias("key"))
+        .where("n > 1")
+        .distinct()
     )
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.col("h"), blocks).cast("int")
@@ -118,23 +216,23 @@ def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, block: int = BLOCK)
             got = pd.concat([x for x in (rest, batch) if x is not None] or [pd.DataFrame({"key": [], "h": [], "line": []})])
             key, ids, texts = got["key"].to_numpy(), got["h"].tolist(), got["line"].tolist()
             ends = (np.flatnonzero(key[1:] != key[:-1]) + 1).tolist() + ([len(key)] if batch is None else [])
-            links = {x for s, e in zip([0, *ends], ends) for x in _forest(ids[s:e], texts[s:e], max_edits)}
+            links = {x for s, e in zip([0, *ends], ends) for x in _forest(ids[s:e], texts[s:e])}
             yield pd.DataFrame(list(links), columns=["a", "b"], dtype=np.int64)
             rest = got.iloc[ends[-1] if ends else 0 :]
 
     return met.select("key", "h", "line").mapInPandas(solve, "a long, b long").distinct()
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc_id, repeated)``: positions, from 0, of a document's lines that an earlier line equals or nearly equals.
 
-    Lines within ``max_edits`` edits, directly or over other lines, form a class;
+    Nearly equal lines, directly or over other lines, form a class;
     its first line by ``doc_id`` and position is not listed, nor are lines under ``min_chars``.
     """
     every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.length("line") >= min_chars)
     placed = every.select("doc_id", "at", F.xxhash64("line").alias("h"), "line")
     distinct = placed.groupBy("h").agg(F.first("line").alias("line"))
-    roots = connected_components(line_links(distinct, max_edits))
+    roots = connected_components(line_links(distinct))
     places = placed.select("doc_id", "at", "h").join(roots.withColumnRenamed("node", "h"), "h", "left")
     places = saved(places.select("doc_id", "at", F.coalesce("root", "h").alias("root")), "places")
     first = places.groupBy("root").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -142,7 +240,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("repeated"))
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for every row of ``docs(doc_id, text)``, repeated lines removed.
 
     A text of which nothing is left is empty; a null text stays null with no
@@ -150,7 +248,7 @@ def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_char
     """
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("repeated", i))
-    return docs.select("doc_id", "text").join(repeated_lines(docs, max_edits, min_chars), "doc_id", "left").select(
+    return docs.select("doc_id", "text").join(repeated_lines(docs, min_chars), "doc_id", "left").select(
         "doc_id",
         F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
