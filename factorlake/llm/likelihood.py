@@ -1,15 +1,15 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts every character from the two before and the two after
-it.  Characters are folded into 32 classes, so a text is described by how often
-each window of five occurs, and the network is trained on the counted windows of
-the whole corpus.  A document's score sums the log-probabilities of its characters.
+A small network predicts every token of a text from the four before and the four
+after it, over the whole byte-level vocabulary.  A token's probability is that of its
+group of 256 ids times its own within the group, so no token needs all 50,000 scores.
+Training passes over every document; a small corpus is read several times.  A
+document's score sums the log-probabilities of its tokens.
 """
 
 from __future__ import annotations
 
-import sys
-import unicodedata
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,140 +17,167 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.llm.storage import read_columns, saved
+from factorlake.llm.packing import encoder, load_ranks
+from factorlake.llm.storage import read_columns
 
-CLASSES = 32
-SIDE = 2  # characters seen on either side
+GROUPS, MEMBERS = 197, 256
+#: Stands for what lies beyond a text; the vocabulary has no such id.
+OUTSIDE = GROUPS * MEMBERS - 1
+SIDE = 4  # tokens seen on either side
+NEAR = np.array([i for i in range(-SIDE, SIDE + 1) if i])
 HIDDEN = 24
-ROUNDS, STEPS, BATCH, RATE = 4, 120, 4096, 0.01
-#: Tasks that train at the same time, each on its own share of the windows.
+ROUNDS, BATCH, RATE = 3, 4096, 0.05
+#: Steps that each learner takes in a round at least.
+LEAST_STEPS = 60
+#: Tasks that train at the same time, each on its own share of the documents.
 LEARNERS = 8
-
-
-def character_classes() -> np.ndarray:
-    """By code point: letters a to z (accents and case dropped) 1 to 26, then space, line break, digit, other letter, rest."""
-    table = np.full(sys.maxunicode + 1, 31, np.uint8)
-    for code in range(0x3000):
-        char = chr(code)
-        base = unicodedata.normalize("NFD", char)[0].lower()
-        if "a" <= base <= "z":
-            table[code] = ord(base) - 96
-        elif char.isalpha():
-            table[code] = 30
-        elif char.isdigit():
-            table[code] = 29
-        elif char.isspace():
-            table[code] = 28 if char == "\n" else 27
-    table[0x3000:0x30000] = 30
-    return table
-
-
-def windows(text: str, classes: np.ndarray) -> np.ndarray:
-    """For each character a number: its class in the lowest five bits, above them its neighbours; 0 is beyond the text."""
-    own = classes[np.frombuffer(text.encode("utf-32-le"), np.uint32)].astype(np.int32)
-    padded = np.pad(own, SIDE)
-    out = np.zeros(len(own), np.int32)
-    for i in (0, 1, 3, 4):
-        out = (out << 5) | padded[i : i + len(own)]
-    return (out << 5) | own
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """``(window, n)`` over all texts of ``docs``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes = character_classes()
-        for batch in batches:
-            found = [windows(t, classes) for t in batch["text"] if t]
-            if found:
-                window, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"window": window, "n": n})
-
-    return docs.select("text").mapInPandas(count, "window int, n long").groupBy("window").agg(F.sum("n").alias("n"))
+#: Tokens held at a time.
+CHUNK = 1 << 16
+
+
+def token_chunks(texts: Iterator[str | None], ranks: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of successive texts with ``OUTSIDE`` around each text, and for each token the text's number or -1."""
+    encode, gap = encoder(ranks), np.full(SIDE, OUTSIDE, np.int64)
+    tokens, owners, held = [gap], [np.full(SIDE, -1)], 0
+    for i, text in enumerate(texts):
+        if text:
+            ids = np.frombuffer(encode(text), "<u4").astype(np.int64)
+            tokens += [ids, gap]
+            owners += [np.full(len(ids), i), np.full(SIDE, -1)]
+            held += len(ids)
+        if held >= CHUNK:
+            yield np.concatenate(tokens), np.concatenate(owners)
+            tokens, owners, held = [gap], [np.full(SIDE, -1)], 0
+    if held:
+        yield np.concatenate(tokens), np.concatenate(owners)
+
+
+def _softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-probability of each row's ``target``, and exponentials (in place of ``x``) with their sums."""
+    x -= x.max(axis=1, keepdims=True)
+    found = x[np.arange(len(x)), target]
+    np.exp(x, out=x)
+    total = x.sum(axis=1, keepdims=True)
+    return found - np.log(total[:, 0]), x, total
+
+
+def _wrong(grown: np.ndarray, total: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Probabilities less 1 at the target: the gradient of the scores."""
+    grown /= total
+    grown[np.arange(len(grown)), target] -= 1
+    return grown
 
 
 class Network:
-    """An embedding for each neighbour, one hidden layer, and a probability for each class."""
+    """Token embeddings weighted by place, one hidden layer, and probabilities of groups and of their members."""
+
+    SHAPES = ((GROUPS * MEMBERS, HIDDEN), (2 * SIDE, HIDDEN), (HIDDEN + 1, GROUPS), (GROUPS, HIDDEN + 1, MEMBERS))
 
     def __init__(self, weights: list[np.ndarray] | None = None):
         random = np.random.default_rng(3)
-        shapes = ((2 * SIDE, CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-        self.weights = weights or [random.normal(0, 0.1, s).astype(np.float32) for s in shapes]
-
-    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Neighbours' classes, hidden layer and log-probabilities for windows without their lowest bits."""
-        e, bias, out, bias_out = self.weights
-        near = np.stack([(contexts >> shift) & 31 for shift in (15, 10, 5, 0)])
-        hidden = np.tanh(sum(e[i][near[i]] for i in range(2 * SIDE)) + bias)
-        logits = hidden @ out + bias_out
-        logits -= logits.max(axis=1, keepdims=True)
-        return near, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def train(self, window: np.ndarray, n: np.ndarray, seed: int) -> None:
-        """Adam steps on batches drawn in proportion to the counts ``n``."""
-        random, share = np.random.default_rng(seed), np.cumsum(n) / n.sum()
-        mean, square = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        for step in range(1, STEPS + 1):
-            drawn = window[np.minimum(np.searchsorted(share, random.random(BATCH)), len(window) - 1)]
-            near, hidden, logs = self.predict(drawn >> 5)
-            wrong = np.exp(logs)
-            wrong[np.arange(BATCH), drawn & 31] -= 1
-            wrong /= BATCH
-            back = (wrong @ self.weights[2].T) * (1 - hidden**2)
-            embedding = np.stack([(np.arange(CLASSES)[:, None] == x).astype(np.float32) @ back for x in near])
-            for i, g in enumerate((embedding, back.sum(axis=0), hidden.T @ wrong, wrong.sum(axis=0))):
-                mean[i] += 0.1 * (g - mean[i])
-                square[i] += 0.001 * (g**2 - square[i])
-                change = (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
-                self.weights[i] = (self.weights[i] - RATE * change).astype(np.float32)
-
-    def table(self) -> np.ndarray:
-        """The log-probability of every possible window, so that scoring a text only looks it up."""
-        out = np.empty((CLASSES ** (2 * SIDE), CLASSES), np.float32)
-        for i in range(0, len(out), 1 << 15):
-            out[i : i + (1 << 15)] = self.predict(np.arange(i, i + (1 << 15)))[2]
-        return out.ravel()
-
-
-def _learner(start: list[np.ndarray], seed: int):
-    def learn(share: pd.DataFrame) -> pd.DataFrame:
-        own = Network(list(start))
-        own.train(share["window"].to_numpy(), share["n"].to_numpy(), seed)
-        return pd.DataFrame({"n": [share["n"].sum()], "weights": [np.concatenate([w.ravel() for w in own.weights])]})
-
-    return learn
-
-
-def fit(counts: DataFrame, rounds: int = ROUNDS, learners: int = LEARNERS) -> Network:
-    """Train on counted windows.
+        self.weights = weights or [random.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.1, 1, 0.1, 0.1), self.SHAPES)]
+
+    def hidden(self, near: np.ndarray) -> np.ndarray:
+        """The hidden layer with a constant last column."""
+        inner = np.tanh(np.einsum("bsh,sh->bh", self.weights[0][near], self.weights[1]))
+        return np.hstack([inner, np.ones((len(near), 1), np.float32)])
+
+    def log_probability(self, near: np.ndarray, target: np.ndarray, learn=None) -> np.ndarray:
+        """Of each ``target`` between its neighbours.  ``learn`` gets the gradient of each weight array's touched rows."""
+        hidden = self.hidden(near)
+        group, member = target // MEMBERS, target % MEMBERS
+        found, *rest = _softmax(hidden @ self.weights[2], group)
+        if learn:
+            wrong = _wrong(*rest, group)
+            back = wrong @ self.weights[2].T
+            learn(2, slice(None), hidden.T @ wrong)
+        order = np.argsort(group, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            g = group[own[0]]
+            logs, *rest = _softmax(hidden[own] @ self.weights[3][g], member[own])
+            found[own] += logs
+            if learn:
+                wrong = _wrong(*rest, member[own])
+                back[own] += wrong @ self.weights[3][g].T
+                learn(3, g, hidden[own].T @ wrong)
+        if learn:
+            back = (back * (1 - hidden**2))[:, None, :-1]
+            embedded = (back * self.weights[1]).reshape(-1, HIDDEN)
+            learn(1, slice(None), (back * self.weights[0][near]).sum(axis=0))
+            order = np.argsort(near, axis=None, kind="stable")
+            ids = near.ravel()[order]
+            first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+            learn(0, ids[first], np.add.reduceat(embedded[order], first))
+        return found
+
+    def learner(self):
+        """A function that takes Adagrad steps on this network."""
+        self.weights = [w.copy() for w in self.weights]
+        squares = [np.full_like(w, 1e-6) for w in self.weights]
+
+        def learn(i: int, rows, gradient: np.ndarray) -> None:
+            squares[i][rows] += gradient**2
+            self.weights[i][rows] -= RATE * gradient / np.sqrt(squares[i][rows])
+
+        return learn
+
+
+def fit(docs: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS, learners: int = LEARNERS) -> Network:
+    """Train on all texts of ``docs``, each in one of the rounds.
 
     In each round every learner starts from the common weights and trains on its
-    share of the windows; the new common weights are the learners' mean.
+    share of the round's texts; the new common weights are the learners' mean.
     """
-    shares = saved(counts.repartition(learners, F.xxhash64("window")), "windows")
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    # About four characters make a token.
+    passes = min(LEAST_STEPS, 1 + LEAST_STEPS * BATCH * rounds * learners * 4 // chars) if chars else 1
     network = Network()
     for round_ in range(rounds):
         start = network.weights
-        share = F.pmod(F.xxhash64("window"), F.lit(learners))
-        got = shares.groupBy(share).applyInPandas(_learner(start, round_), "n long, weights array<double>").collect()
-        if not got:
-            return network
-        flat = np.average([r["weights"] for r in got], axis=0, weights=[r["n"] for r in got])
-        ends = np.cumsum([w.size for w in start])[:-1]
-        network = Network([p.reshape(w.shape).astype(np.float32) for p, w in zip(np.split(flat, ends), start)])
+
+        def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own, random, n = Network(start), np.random.default_rng(round_), 0
+            learn = own.learner()
+            for tokens, owners in token_chunks((t for batch in batches for t in batch["text"]), ranks):
+                at = np.flatnonzero(owners >= 0)
+                n += len(at)
+                for _ in range(passes):
+                    random.shuffle(at)
+                    for i in range(0, len(at), BATCH):
+                        some = at[i : i + BATCH]
+                        own.log_probability(tokens[some[:, None] + NEAR], tokens[some], learn)
+            if n:
+                yield pd.DataFrame({"n": [n], "weights": [np.concatenate([w.ravel() for w in own.weights]).tobytes()]})
+
+        share = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == round_).coalesce(learners)
+        total, mean = 0, np.zeros(sum(w.size for w in start), np.float32)
+        for row in share.mapInPandas(train, "n long, weights binary").collect():
+            total += row["n"]
+            mean += (np.frombuffer(row["weights"], np.float32) - mean) * np.float32(row["n"] / total)
+        if total:
+            ends = np.cumsum([w.size for w in start])[:-1]
+            network = Network([p.reshape(w.shape) for p, w in zip(np.split(mean, ends), start)])
     return network
 
 
-def score(docs: DataFrame, network: Network) -> DataFrame:
+def score(docs: DataFrame, network: Network, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id, n_chars, log_likelihood, mean_log_likelihood`` for every row of ``docs(doc_id, text)``.
 
-    Null and empty texts have no characters, log-likelihood 0 and a null mean.
+    The mean is per character.  Null and empty texts have no characters,
+    log-likelihood 0 and a null mean.
     """
+    weights = network.weights
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, logs = character_classes(), network.table()
+        own = Network(weights)
         for batch in batches:
-            sums = [float(logs[windows(t, classes)].sum(dtype=np.float64)) if t else 0.0 for t in batch["text"]]
+            sums = np.zeros(len(batch))
+            for tokens, owners in token_chunks(iter(batch["text"]), ranks):
+                at = np.flatnonzero(owners >= 0)
+                for i in range(0, len(at), CHUNK):
+                    some = at[i : i + CHUNK]
+                    logs = own.log_probability(tokens[some[:, None] + NEAR], tokens[some])
+                    sums += np.bincount(owners[some], logs, len(batch))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_chars": [len(t or "") for t in batch["text"]], "log_likelihood": sums})
 
     scored = docs.select("doc_id", "text").mapInPandas(add_up, "doc_id long, n_chars long, log_likelihood double")
@@ -159,5 +186,5 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on all documents and score each of them."""
-    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
-    return score(docs, fit(count_windows(docs)))
+    docs, ranks = read_columns(spark, tables_dir, "documents", "doc_id", "text"), load_ranks(os.environ["TOKENIZER_DIR"])
+    return score(docs, fit(docs, ranks), ranks)
