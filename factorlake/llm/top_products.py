@@ -2,9 +2,9 @@
 
 Vectors are searched in blocks from the longest to the shortest, because a short vector
 cannot have a large product.  Both sides are rotated onto the singular vectors of the
-data, which gathers most of a product in its first terms.  The sum of these terms and
-the lengths of the two remainders bound the product from above (Cauchy-Schwarz); only
-pairs whose bound reaches the query's current ``k``-th best product are multiplied out.
+data, which gathers most of a product in its first terms.  The sum of the first terms and
+the lengths of the two remainders bound a product from above (Cauchy-Schwarz).  Terms are
+added in a few steps; what cannot reach the query's current ``k``-th best product drops out.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ K = 20
 SCALE = 64
 #: Components of the vectors, and of the queries, that meet in one task.
 BLOCK_VALUES = 1 << 20
-#: Share of the rotated components that make up the partial sum.
-HEAD = 0.4
+#: Shares of the rotated components after which products are bounded.
+STEPS = (0.3, 0.6, 1)
 #: Pairs of query and vector that are bounded at a time.
 PAIRS = 1 << 20
 #: Lengths by which queries decide how many blocks to visit.
@@ -40,27 +40,34 @@ def best_products(rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, asked:
     ``rows`` and ``asked`` number the rows of both sides; a query does not meet itself.
     Ties go to the smaller of ``ids``.
     """
-    head = math.ceil(HEAD * basis.shape[1])
     squares = (vectors.astype(float) ** 2).sum(axis=1)
     order = np.argsort(-squares, kind="stable")
     rows, ids, vectors, lengths = rows[order], ids[order], vectors[order], np.sqrt(squares[order])
     turned, turned_queries = vectors @ basis, queries @ basis
-    rest, query_rest = (np.sqrt((x[:, head:] ** 2).sum(axis=1)) for x in (turned, turned_queries))
     query_lengths = np.sqrt((turned_queries**2).sum(axis=1))
+    ends = [math.ceil(share * basis.shape[1]) for share in STEPS]
+    terms = [slice(*pair) for pair in zip([0, *ends], ends)]
+    rest, query_rest = ([np.sqrt((x[:, end:] ** 2).sum(axis=1)) for end in ends] for x in (turned, turned_queries))
     least = floors.astype(float)  # products below this are of no use
     query, at, score = (np.empty(0, np.int64) for _ in range(3))
-    step = max(1, PAIRS // max(1, len(queries)))
-    for start in range(0, len(vectors), step):
+    # Without products yet every vector counts, so few are looked at first.
+    start, step = 0, 2 * k
+    while start < len(vectors):
         part = slice(start, start + step)
         # scores are whole numbers, so half of one is room for rounding
         slack = 0.5 + 1e-12 * query_lengths * lengths[start]
-        open_queries = np.flatnonzero(query_lengths * lengths[start] + slack >= least)
-        if not len(open_queries):
+        q, v = np.flatnonzero(query_lengths * lengths[start] + slack >= least), np.arange(len(vectors))[part]
+        if not len(q):
             break
-        bound = turned_queries[open_queries, :head] @ turned[part, :head].T
-        bound += np.outer(query_rest[open_queries], rest[part])
-        q, v = np.nonzero(bound >= (least - slack)[open_queries, None])
-        q, v = open_queries[q], v + start
+        sums = np.zeros((len(q), len(v)))
+        for own, left, query_left in zip(terms, rest, query_rest):
+            sums += turned_queries[q, own] @ turned[v, own].T
+            hit = sums + np.outer(query_left[q], left[v]) >= (least - slack)[q, None]
+            some_q, some_v = hit.any(axis=1), hit.any(axis=0)
+            if not (some_q.all() and some_v.all()):
+                q, v, sums, hit = q[some_q], v[some_v], sums[some_q][:, some_v], hit[some_q][:, some_v]
+        i, j = np.nonzero(hit)
+        q, v = q[i], v[j]
         other = asked[q] != rows[v]
         q, v = q[other], v[other]
         products = np.einsum("ij,ij->i", queries[q], vectors[v])
@@ -73,6 +80,7 @@ def best_products(rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, asked:
         full = rank == k - 1
         least[query[full]] = score[full]
         query, at, score = query[rank < k], at[rank < k], score[rank < k]
+        start, step = start + step, min(2 * step, max(1, PAIRS // len(queries)))
     return query, ids[at], score
 
 
