@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorlake.jobs.snapshot_factors import BAR_TABLE_PARTITIONS, _frame
 from factorlake.plans import lake
@@ -56,8 +57,14 @@ def write_to_object_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zorder_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price factors, written by symbol and then clustered by date and close.
+
+    The first table has files of a few symbols each, as the factor windows deal them
+    out, so a filter on a date or a close has to read them all.
+    """
     src, dst = fresh_dir(spark, "price_factors"), fresh_dir(spark, "price_factors_zorder")
-    lake.write_table(_price_rows(spark, tables_dir), src, ["trade_year"])
+    by_symbol = _price_rows(spark, tables_dir).repartition(lake.writer_tasks(spark), F.xxhash64("symbol"))
+    lake.write_table(by_symbol, src, ["trade_year"], cluster=False)
     return lake.zorder_table(spark, src, dst, PRICE_FACTORS_DDL, ["trade_year"], ZORDER_COLUMNS)
 
 

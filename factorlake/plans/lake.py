@@ -171,18 +171,21 @@ def compact_table(
     return read_lake_table(spark, dst, ddl, partition_cols, fmt)
 
 
+#: Rows from which Z-ordering takes the ranges of its columns.
+RANGE_SAMPLE = 20_000
+
+
 def _bucket(col: str, boundaries: list) -> Column:
-    """Index of the quantile bucket holding ``col`` (0..len(boundaries))."""
+    """Index of the range holding ``col`` (0..len(boundaries))."""
     if not boundaries:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in boundaries])
-    return F.size(F.filter(arr, lambda b: b < F.col(col)))
+    return F.size(F.filter(F.array(*[F.lit(b) for b in boundaries]), lambda b: b < F.col(col)))
 
 
-def _text_rank(col: str) -> Column:
-    """A number that orders texts by their first six bytes."""
-    start = F.rpad(F.hex(F.substring(F.col(col).cast("binary"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _boundaries(sample: list, ranges: int) -> list:
+    """Values that cut ``sample`` into ``ranges`` parts of about equal size."""
+    values = sorted(v for v in sample if v is not None and v == v)
+    return sorted({values[len(values) * i // ranges] for i in range(1, ranges)}) if values else []
 
 
 def z_value(bucket_cols: list[Column], bits: int) -> Column:
@@ -196,6 +199,14 @@ def z_value(bucket_cols: list[Column], bits: int) -> Column:
     return z
 
 
+def table_layout(table: DataFrame, partition_cols: list[str]) -> tuple[int, int, int]:
+    """Rows, partitions and data files of a written table."""
+    files = with_partition_fields(table, partition_cols).groupBy(F.input_file_name().alias("_file"), *partition_cols).count()
+    per_partition = files.groupBy(*partition_cols).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+    rows, partitions, written = per_partition.agg(F.sum("rows"), F.count("*"), F.sum("files")).first()
+    return rows or 0, partitions, written or 0
+
+
 def zorder_table(
     spark: SparkSession,
     src: str,
@@ -205,17 +216,17 @@ def zorder_table(
     cluster_cols: list[str],
     fmt: str = "parquet",
     bits: int = 8,
-    files_per_partition: int = 8,
+    files: int | None = None,
 ) -> DataFrame:
     """Cluster ``src`` by an interleaved order of ``cluster_cols`` into ``dst``.
 
-    Each clustering column is cut into ``2**bits`` buckets at approximate
-    quantiles (one aggregate job; the boundary list is bounded by
-    ``2**bits`` values per column), the bucket indexes are bit-interleaved
-    into a Z-value, and rows are range-partitioned and sorted by it, so each
-    file covers a narrow range of every clustering column.  Each partition gets
-    about ``files_per_partition`` files; raise it for large partitions.  Partition
-    columns are constant within a partition and cannot be clustered.
+    Each clustering column is cut into ``2**bits`` ranges of about equal size, taken from
+    a sample of ``RANGE_SAMPLE`` rows, so any type that can be ordered will do, also texts
+    that begin alike.  The numbers of the ranges are bit-interleaved into a Z-value, and
+    rows are range-partitioned and sorted by it, so each file covers a narrow range of
+    every clustering column.  The result has about ``files`` files, by default no more
+    than the input.  Partition columns are constant within a partition and cannot be
+    clustered.
     """
     if not cluster_cols:
         raise ValueError("give at least one clustering column")
@@ -225,27 +236,17 @@ def zorder_table(
     if os.path.normpath(src) == os.path.normpath(dst):
         raise ValueError("clustering writes to a new path, never over its input")
     table = read_lake_table(spark, src, ddl, partition_cols, fmt)
-    probs = [i / 2**bits for i in range(1, 2**bits)]
-    keyed = table
-    numeric_cols = []
-    for c in cluster_cols:
-        dtype = table.schema[c].dataType.simpleString()
-        if dtype in ("date", "timestamp", "timestamp_ntz"):
-            keyed = keyed.withColumn(f"_k_{c}", F.unix_micros(F.col(c).cast("timestamp")).cast("double"))
-        elif dtype == "string":
-            keyed = keyed.withColumn(f"_k_{c}", _text_rank(c))
-        else:
-            keyed = keyed.withColumn(f"_k_{c}", F.col(c).cast("double"))
-        numeric_cols.append(f"_k_{c}")
-    qs = keyed.agg(*[F.percentile_approx(k, probs, 1000).alias(k) for k in numeric_cols]).first()
-    buckets = [_bucket(k, sorted(set(qs[k] or []))) for k in numeric_cols]
-    keyed = with_partition_fields(keyed, partition_cols)
-    n_files = files_per_partition * max(1, keyed.select(*partition_cols).distinct().count())
+    rows, partitions, written = table_layout(table, partition_cols)
+    sample = table.select(*cluster_cols).sample(min(1.0, RANGE_SAMPLE / max(1, rows)), seed=1).collect()
+    buckets = [_bucket(c, _boundaries([r[c] for r in sample], 2**bits)) for c in cluster_cols]
+    # A range of rows that spans two partitions becomes two files.
+    ranges = max(1, (files or written) - partitions + 1)
     ordered = (
-        keyed.withColumn("_z", z_value(buckets, bits))
-        .repartitionByRange(n_files, *[F.col(c) for c in partition_cols], F.col("_z"))
+        with_partition_fields(table, partition_cols)
+        .withColumn("_z", z_value(buckets, bits))
+        .repartitionByRange(ranges, *[F.col(c) for c in partition_cols], F.col("_z"))
         .sortWithinPartitions(*partition_cols, "_z")
-        .drop("_z", *numeric_cols)
+        .drop("_z")
     )
     ordered.write.format(fmt).mode("overwrite").partitionBy(*partition_cols).save(dst)
     return read_lake_table(spark, dst, ddl, partition_cols, fmt)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import pickle
 import tempfile
 
 import pytest
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from factorlake.operators import ingest
 from factorlake.operators.bars import dated_elements, dedupe_elements
 from factorlake.operators.ticks import resample_daily
-from factorlake.plans import lake, refresh
+from factorlake.plans import history, lake, refresh
 from factorlake.plans.factor_frame import factor_frame, price_factors
 from factorlake.schemas import PRICE_FACTORS_DDL
-from factorlake.sources import snapshot_files, tables, vendor
+from factorlake.sources import snapshot_files, stores, tables, vendor
 from factorlake.streaming import streams
 from factorlake.timeutil import utc_date
 from tests.helpers import canonical
@@ -50,6 +51,55 @@ def test_incremental_equals_full_refresh_with_batches_and_replay(spark, small_di
         ), name
 
 
+def _stopped_once(monkeypatch, module, name, at):
+    """Make the ``at``-th call of ``module.name`` fail after it has done half its work."""
+    original, calls = getattr(module, name), []
+
+    def flaky(rows, *args, **kwargs):
+        calls.append(name)
+        if len(calls) == at:
+            original(rows.where(F.pmod(F.xxhash64("symbol"), F.lit(2)) == 0), *args, **kwargs)
+            raise OSError("stopped for this test")
+        return original(rows, *args, **kwargs)
+
+    monkeypatch.setattr(module, name, flaky)
+
+
+@pytest.mark.parametrize("writer, at", [("_remember_bars", 2), ("_replace_partitions", 6)])
+def test_refresh_stopped_in_a_write_loses_nothing(spark, small_dir, monkeypatch, writer, at):
+    snaps = tables.snapshots(spark, small_dir)
+    full_lake, inc_lake, landing, ckpt = _tmp(), _tmp(), _tmp(), _tmp()
+    refresh.refresh_factor_lake(spark, snaps, full_lake).collect()
+    _land_in_files(snaps, 3, landing)
+    feed = lambda: spark.readStream.schema(snaps.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    _stopped_once(monkeypatch, refresh, writer, at)
+    with pytest.raises(Exception, match="stopped for this test"):
+        streams.incremental_factor_refresh(spark, feed(), inc_lake, ckpt)
+    # What a writer that died leaves behind: files without the mark of a complete portion, made up for this test.
+    torn = f"{inc_lake}/state/bars/{90:08d}"
+    os.makedirs(torn)
+    with open(f"{torn}/part-0.parquet", "w") as fh:
+        fh.write("torn")
+    streams.incremental_factor_refresh(spark, feed(), inc_lake, ckpt)
+    for name in refresh.TABLES:
+        assert _rows(refresh.read_factor_table(spark, inc_lake, name)) == _rows(refresh.read_factor_table(spark, full_lake, name)), name
+
+
+def test_history_keeps_old_portions_and_merges_them(spark):
+    path, ddl = _tmp() + "/t", "k INT, v STRING"
+    before = {}
+    for i in range(7):
+        rows = spark.createDataFrame([(i % 3, f"v{i}"), (9, f"v{i}")], ddl)
+        history.append_history(rows, path, ddl, lambda every: history.newest(every, ["k"], ["v"]), merge_after=3)
+        files = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*/*.parquet")}
+        assert before.items() <= files.items()  # a batch leaves older files untouched
+        before = files
+    assert any(name.endswith(history.WHOLE) for name in os.listdir(path))
+    kept = history.newest(history.read_history(spark, path, ddl), ["k"], ["v"])
+    assert _rows(kept) == [(0, "v6"), (1, "v4"), (2, "v5"), (9, "v6")]
+    assert history.read_history(spark, path, ddl).count() < 14
+
+
 def test_rerunning_full_refresh_leaves_the_same_tables(spark, small_dir):
     snaps = tables.snapshots(spark, small_dir)
     lake_dir = _tmp()
@@ -119,14 +169,30 @@ def _files_in_range(table, column, low, high):
     return spans.where((F.col("lo") <= F.lit(high)) & (F.col("hi") >= F.lit(low))).count()
 
 
-def test_zorder_narrows_files_for_each_column(spark, small_dir):
-    rows = price_factors(factor_frame(dedupe_elements(dated_elements(tables.snapshots(spark, small_dir)))))
-    src, dst = _tmp() + "/t", _tmp() + "/z"
-    rows.withColumn("trade_year", F.year("trade_date")).repartition(16, F.rand(1)).write.partitionBy("trade_year").parquet(src)
-    before = lake.read_lake_table(spark, src, PRICE_FACTORS_DDL, ["trade_year"])
-    after = lake.zorder_table(spark, src, dst, PRICE_FACTORS_DDL, ["trade_year"], ["close", "symbol"], files_per_partition=16)
-    for column in ("close", "symbol"):
-        value = sorted(r[0] for r in rows.select(column).collect() if r[0] is not None)[40]
+def test_zorder_narrows_files_for_each_column(spark, monkeypatch):
+    from factorlake.jobs import lake_jobs
+
+    layouts = []
+    original = lake.zorder_table
+    monkeypatch.setattr(lake, "zorder_table", lambda spark, src, *a, **k: layouts.append(src) or original(spark, src, *a, **k))
+    after = lake_jobs.zorder_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    before = lake.read_lake_table(spark, layouts[0], PRICE_FACTORS_DDL, ["trade_year"])
+    assert lake.table_layout(after, [])[2] <= lake.table_layout(before, [])[2]
+    for column in lake_jobs.ZORDER_COLUMNS:
+        values = sorted(r[0] for r in after.select(column).collect() if r[0] is not None)
+        for value in values[:: len(values) // 9]:
+            assert _files_in_range(after, column, value, value) < _files_in_range(before, column, value, value), (column, value)
+
+
+def test_zorder_separates_texts_that_begin_alike(spark):
+    path = _tmp()
+    ddl = "name STRING, size INT, part INT"
+    rows = [(f"a common beginning {i % 300:05d}", (i * 7919) % 3000, i % 2) for i in range(3000)]
+    spark.createDataFrame(rows, ddl).repartition(8, F.rand(1)).write.partitionBy("part").parquet(f"{path}/t")
+    before = lake.read_lake_table(spark, f"{path}/t", ddl, ["part"])
+    after = lake.zorder_table(spark, f"{path}/t", f"{path}/z", ddl, ["part"], ["name", "size"])
+    assert _rows(after) == _rows(before)
+    for column, value in [("name", rows[150][0]), ("name", rows[7][0]), ("size", 1500)]:
         assert _files_in_range(after, column, value, value) < _files_in_range(before, column, value, value), column
 
 
@@ -203,11 +269,35 @@ def test_corrupt_snapshot_file_is_a_flagged_row(spark, small_dir):
     # A truncated document, made up for this test.
     with open(f"{raw}/BROKEN_20240101_000000.json", "w") as fh:
         fh.write('{"symbol": "BROKEN", "timestamp": "2024')
+    open(f"{raw}/EMPTY_20240101_000000.json", "w").close()
     out = snapshot_files.read_snapshot_files(spark, raw)
-    bad = out.where("corrupt").collect()
-    assert [r["file_name"] for r in bad] == ["BROKEN_20240101_000000.json"]
-    assert bad[0]["symbol"] is None
-    assert out.count() == tables.snapshots(spark, small_dir).count() + 1
+    bad = out.where("corrupt").orderBy("file_name").collect()
+    assert [r["file_name"] for r in bad] == ["BROKEN_20240101_000000.json", "EMPTY_20240101_000000.json"]
+    assert bad[0]["symbol"] is None and bad[1]["bar_count"] is None
+    assert out.count() == tables.snapshots(spark, small_dir).count() + 2
+
+
+def test_object_store_addresses_resolve_with_their_settings(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    settings = {  # keys and hosts are made up for this test
+        "fs.s3a.access.key": "general", "fs.s3a.secret.key": "hidden", "fs.s3a.endpoint": "http://store.invalid:9000",
+        "fs.s3a.path.style.access": "true", "fs.s3a.endpoint.region": "eu-test-1", "fs.s3a.bucket.own.access.key": "special",
+    }
+    assert stores.s3_options("other", settings.get) == {
+        "access_key": "general", "secret_key": "hidden", "endpoint_override": "store.invalid:9000", "region": "eu-test-1", "scheme": "http"}
+    assert stores.s3_options("own", settings.get)["access_key"] == "special"
+    assert stores.s3_options("b", {"fs.s3a.endpoint": "s3.example.invalid"}.get) == {
+        "endpoint_override": "s3.example.invalid", "force_virtual_addressing": True}
+    for k, v in settings.items():
+        conf.set(k, v)
+    try:
+        store, path = stores.file_system(spark, "s3a://own/raw/zone/")
+    finally:
+        for k in settings:
+            conf.unset(k)
+    assert (type(store).__name__, store.region, path) == ("S3FileSystem", "eu-test-1", "own/raw/zone")
+    assert pickle.loads(pickle.dumps(store)) == store
+    assert stores.file_system(spark, "file:/tmp/x")[1] == stores.file_system(spark, "/tmp/x")[1] == "/tmp/x"
 
 
 def test_write_snapshot_files_appends_without_copies(spark, small_dir):
@@ -278,11 +368,18 @@ def test_approximate_counts_and_quantiles(spark):
 
 def test_backfill_resumes_and_ends_equal_to_full_refresh(spark, small_dir):
     snaps = tables.snapshots(spark, small_dir)
-    few = [r[0] for r in snaps.groupBy("symbol").count().orderBy("count", "symbol").limit(2).collect()]
+    few = [r[0] for r in snaps.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").limit(2).collect()]
     subset = snaps.where(F.col("symbol").isin(few))
     lake_dir, full_dir = _tmp(), _tmp()
-    first = refresh.backfill_by_fetch_day(spark, subset, lake_dir, max_steps=3)
-    assert first.count() == 3
+    first = refresh.backfill_by_fetch_day(spark, subset, lake_dir, max_steps=7, days_at_once=4)
+    assert first.count() == 7
+    # After any step the tables are those of the snapshots fetched so far.
+    last = first.agg(F.max("fetch_date")).first()[0].strftime("%Y%m%d") + "_999999"
+    refresh.refresh_factor_lake(spark, subset.where(F.col("timestamp") <= last), full_dir).collect()
+    for name in refresh.TABLES:
+        assert _rows(refresh.read_factor_table(spark, lake_dir, name)) == _rows(
+            refresh.read_factor_table(spark, full_dir, name)
+        ), name
     progress = refresh.backfill_by_fetch_day(spark, subset, lake_dir)
     days = subset.select(F.substring("timestamp", 1, 8)).distinct().count()
     assert progress.count() == days
