@@ -57,14 +57,14 @@ def write_to_object_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zorder_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price factors, written by symbol and then clustered by date and close.
+    """Price factors, written in no order and then clustered by date and close.
 
-    The first table has files of a few symbols each, as the factor windows deal them
-    out, so a filter on a date or a close has to read them all.
+    Every file of the first table holds rows of all kinds, so a filter on a date or a
+    close has to read them all.
     """
     src, dst = fresh_dir(spark, "price_factors"), fresh_dir(spark, "price_factors_zorder")
-    by_symbol = _price_rows(spark, tables_dir).repartition(lake.writer_tasks(spark), F.xxhash64("symbol"))
-    lake.write_table(by_symbol, src, ["trade_year"], cluster=False)
+    unordered = _price_rows(spark, tables_dir).repartition(lake.writer_tasks(spark), F.xxhash64("symbol", "trade_date"))
+    lake.write_table(unordered, src, ["trade_year"], cluster=False)
     return lake.zorder_table(spark, src, dst, PRICE_FACTORS_DDL, ["trade_year"], ZORDER_COLUMNS)
 
 

@@ -175,25 +175,28 @@ def compact_table(
 RANGE_SAMPLE = 20_000
 
 
-def _bucket(col: str, boundaries: list) -> Column:
-    """Index of the range holding ``col`` (0..len(boundaries))."""
-    if not boundaries:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in boundaries]), lambda b: b < F.col(col)))
+def _range_ends(sample: DataFrame, partition_cols: list[str], cols: list[str], ranges: int) -> DataFrame:
+    """For each partition the values that cut each of ``cols`` into ``ranges`` parts of about equal size."""
 
+    def ends(values: Column) -> Column:
+        every = F.sequence(F.lit(1), F.lit(ranges - 1))
+        return F.array_distinct(F.transform(every, lambda i: F.get(values, (F.size(values) * i / ranges).cast("int"))))
 
-def _boundaries(sample: list, ranges: int) -> list:
-    """Values that cut ``sample`` into ``ranges`` parts of about equal size."""
-    values = sorted(v for v in sample if v is not None and v == v)
-    return sorted({values[len(values) * i // ranges] for i in range(1, ranges)}) if values else []
+    listed = sample.groupBy(*partition_cols).agg(*[F.sort_array(F.collect_list(c)).alias(f"_{c}") for c in cols])
+    return listed.select(*partition_cols, *[ends(F.col(f"_{c}")).alias(f"_{c}") for c in cols])
+
+
+def _range_of(value: Column, ends: Column) -> Column:
+    """Number of the range that holds ``value``; 0 if it is null or there are none."""
+    return F.coalesce(F.size(F.filter(ends, lambda end: end < value)), F.lit(0))
 
 
 def z_value(bucket_cols: list[Column], bits: int) -> Column:
-    """Interleave the low ``bits`` bits of each bucket index (Morton order)."""
+    """Interleave the low ``bits`` bits of each bucket index (Morton order), the first column's highest."""
     z = F.lit(0).cast("long")
     k = len(bucket_cols)
     for i in range(bits):
-        for j, b in enumerate(bucket_cols):
+        for j, b in enumerate(reversed(bucket_cols)):
             bit = F.shiftright(b.cast("long"), i).bitwiseAND(F.lit(1))
             z = z.bitwiseOR(F.shiftleft(bit, i * k + j))
     return z
@@ -220,13 +223,13 @@ def zorder_table(
 ) -> DataFrame:
     """Cluster ``src`` by an interleaved order of ``cluster_cols`` into ``dst``.
 
-    Each clustering column is cut into ``2**bits`` ranges of about equal size, taken from
-    a sample of ``RANGE_SAMPLE`` rows, so any type that can be ordered will do, also texts
-    that begin alike.  The numbers of the ranges are bit-interleaved into a Z-value, and
-    rows are range-partitioned and sorted by it, so each file covers a narrow range of
-    every clustering column.  The result has about ``files`` files, by default no more
-    than the input.  Partition columns are constant within a partition and cannot be
-    clustered.
+    In each partition the clustering columns are cut into ``2**bits`` ranges of about equal
+    size, taken from a sample of about ``RANGE_SAMPLE`` rows.  Any type that can be ordered
+    will do, also texts that begin alike.  The numbers of the ranges are bit-interleaved
+    into a Z-value, and rows are range-partitioned and sorted by it, so each file covers a
+    narrow range of every clustering column.  The result has about ``files`` files, by
+    default no more than the input.  Partition columns are constant within a partition and
+    cannot be clustered.
     """
     if not cluster_cols:
         raise ValueError("give at least one clustering column")
@@ -237,13 +240,16 @@ def zorder_table(
         raise ValueError("clustering writes to a new path, never over its input")
     table = read_lake_table(spark, src, ddl, partition_cols, fmt)
     rows, partitions, written = table_layout(table, partition_cols)
-    sample = table.select(*cluster_cols).sample(min(1.0, RANGE_SAMPLE / max(1, rows)), seed=1).collect()
-    buckets = [_bucket(c, _boundaries([r[c] for r in sample], 2**bits)) for c in cluster_cols]
+    table = with_partition_fields(table, partition_cols)
+    sample = table.select(*partition_cols, *cluster_cols).sample(min(1.0, RANGE_SAMPLE / max(1, rows)), seed=1)
+    ends = _range_ends(sample, partition_cols, cluster_cols, 2**bits)
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"e.{c}")) for c in partition_cols] or [F.lit(True)]
+    joined = table.alias("t").join(F.broadcast(ends.alias("e")), same, "left")  # no larger than the sample
+    buckets = [_range_of(F.col(f"t.{c}"), F.col(f"e._{c}")) for c in cluster_cols]
     # A range of rows that spans two partitions becomes two files.
     ranges = max(1, (files or written) - partitions + 1)
     ordered = (
-        with_partition_fields(table, partition_cols)
-        .withColumn("_z", z_value(buckets, bits))
+        joined.select("t.*", z_value(buckets, bits).alias("_z"))
         .repartitionByRange(ranges, *[F.col(c) for c in partition_cols], F.col("_z"))
         .sortWithinPartitions(*partition_cols, "_z")
         .drop("_z")

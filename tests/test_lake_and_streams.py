@@ -180,8 +180,9 @@ def test_zorder_narrows_files_for_each_column(spark, monkeypatch):
     assert lake.table_layout(after, [])[2] <= lake.table_layout(before, [])[2]
     for column in lake_jobs.ZORDER_COLUMNS:
         values = sorted(r[0] for r in after.select(column).collect() if r[0] is not None)
-        for value in values[:: len(values) // 9]:
-            assert _files_in_range(after, column, value, value) < _files_in_range(before, column, value, value), (column, value)
+        step = len(values) // 40
+        for low, high in zip(values[:: 4 * step], values[step :: 4 * step]):
+            assert _files_in_range(after, column, low, high) < _files_in_range(before, column, low, high), (column, low, high)
 
 
 def test_zorder_separates_texts_that_begin_alike(spark):
