@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.operators import ingest as I
+from factorlake.plans.landing import land_attempts
 from factorlake.plans.refresh import read_factor_table, refresh_factor_lake
 from factorlake.sources import snapshot_files
 from factorlake.sources.vendor import mask_token_text
@@ -41,8 +42,7 @@ def daily_run(
     try:
         attempts = I.attempt_status(responses).persist()
         try:
-            snapshot_files.write_snapshot_files(I.assemble_snapshots(attempts).drop("attempt_id"), raw_dir)
-            I.ingest_failures(attempts).write.mode("append").parquet(failures_dir)
+            land_attempts(attempts, raw_dir, failures_dir)
             summary = attempts.agg(
                 F.count(F.lit(1)).alias("attempts"),
                 F.count(F.when(F.col("complete"), 1)).alias("saved"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from factorlake.operators import ingest
 from factorlake.operators.bars import dated_elements, dedupe_elements
 from factorlake.operators.ticks import resample_daily
-from factorlake.plans import history, lake, refresh
+from factorlake.plans import history, lake, landing, refresh
 from factorlake.plans.factor_frame import factor_frame, price_factors
 from factorlake.schemas import PRICE_FACTORS_DDL
 from factorlake.sources import snapshot_files, stores, tables, vendor
@@ -412,6 +412,15 @@ def test_raw_zone_stream_feeds_the_incremental_refresh(spark, small_dir):
         ), name
 
 
+def test_landing_attempts_again_leaves_the_same_failures(spark, small_dir):
+    from factorlake.jobs.ingestion import land_responses
+
+    responses, raw, failures = tables.responses(spark, small_dir), _tmp(), _tmp() + "/f"
+    for _ in range(2):
+        land_responses(spark, responses, raw, failures)
+        assert _rows(landing.failed_attempts(spark, failures)) == _rows(ingest.ingest_failures(ingest.attempt_status(responses)))
+
+
 def test_daily_run_alerts_once_without_token_and_fails(spark, small_dir):
     from factorlake.plans.daily_run import daily_run
 
@@ -421,11 +430,11 @@ def test_daily_run_alerts_once_without_token_and_fails(spark, small_dir):
         [(1, 1, "X", "quote", None, 500, 1, None, "boom ?token=abc123")],
         "response_id BIGINT, attempt_id BIGINT, symbol STRING, endpoint STRING, requested_at TIMESTAMP, "
         "status INT, latency_ms INT, body STRING, error STRING",
-    ).withColumn("requested_at", F.lit("not a time").cast("timestamp"))
+    ).withColumn("requested_at", F.lit("https://x.invalid/?token=abc123&q=1").cast("timestamp"))
     broken_lake = "/proc/factorlake-cannot-write-here"
-    with pytest.raises(Exception):
+    with pytest.raises(RuntimeError) as failure:
         daily_run(spark, bad, tables.snapshots(spark, small_dir), _tmp(), _tmp(), broken_lake, alert=alerts.append)
-    assert len(alerts) == 1 and "abc123" not in alerts[0]
+    assert len(alerts) == 1 and "token=***" in alerts[0] and "abc123" not in alerts[0] + str(failure.value)
 
 
 def test_written_snapshot_candles_round_trip(spark, small_dir):
