@@ -1,41 +1,42 @@
-"""Removing lines that repeat, exactly or with few edits, across documents.
+"""Removing lines that repeat, exactly or with a few words changed, across documents.
 
-Up to a tenth of a line's characters may differ.  Only lines that share a key are
-compared; the keys depend on the length.
+One word in ``WORDS_PER_EDIT`` may be changed, added or left out, and one in any line of
+``LEAST_WORDS`` or more.  Lines within these edits always share an index key:
 
-Lines under ``SHORT`` characters: cut the shorter of two lines into one piece more
-than the edits between them, and one piece occurs unchanged in the longer line, near
-its old place.  Every line is indexed by its own pieces and by those of its
-substrings that a line of equal or smaller length could have as one.
+Lines under ``LONG`` words: cut the shorter of two lines into one segment more than the
+edits between them, and one segment occurs unchanged in the longer line, near its old
+place.  Every line is indexed by its own segments and by those of its parts that a line
+of equal or smaller length could have as one.
 
-Longer lines: of each ``WINDOW`` successive substrings of ``GRAM`` characters the one
-with the smallest hash is a key.  Lines with ``GRAM + WINDOW - 1`` (26) equal characters
-in a row therefore share a key, wherever they lie.  Changed words leave such a run;
-single letters changed all over a line, one in every 26 or more, may not.
+Longer lines have far more segments than edits, so some ``INTACT`` words in a row are
+unchanged, but they may have moved by any number of places.  Segments of ``SEGMENT``
+words begin at four places in every 13, chosen so that whatever the move, two of them
+meet: every number below 13 is a difference of two of the places.
+
+Lines with a common key are compared by bit-parallel edit distance within a band.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.llm.components import connected_components
 from factorlake.llm.storage import read_columns, saved
 
-#: Lines may differ by one edit in so many characters of the shorter one, and always by ``LEAST_EDITS``.
-CHARS_PER_EDIT = 10
-LEAST_EDITS = 2
-SHORT = 80
-GRAM, WINDOW = 20, 7
-#: Characters whose keys are computed at a time.
-CHUNK = 1 << 21
+WORDS_PER_EDIT, LEAST_WORDS = 30, 7
+LONG, INTACT = 120, 24
+PLACES, CYCLE = (0, 1, 3, 9), 13
+SEGMENT = INTACT - CYCLE + 1
+#: Words whose keys are computed at a time, and words whose hashes a task remembers.
+CHUNK, REMEMBERED = 1 << 19, 500_000
 #: Shorter lines (headings, list items) repeat with good reason and always stay.
 MIN_CHARS = 20
 #: Lines of one index key that meet in one task; larger groups are cut into blocks of this size.
@@ -43,60 +44,68 @@ BLOCK = 1024
 
 
 def edit_budget(n: int) -> int:
-    """Edits allowed between a line of ``n`` characters and one at least as long."""
-    return max(LEAST_EDITS, n // CHARS_PER_EDIT)
+    """Words that may differ between a line of ``n`` words and one at least as long."""
+    return max(int(n >= LEAST_WORDS), n // WORDS_PER_EDIT)
 
 
-def within_edits(a: str, b: str, k: int) -> bool:
+def within_edits(a: Sequence, b: Sequence, k: int) -> bool:
     """Whether ``a`` turns into ``b`` with at most ``k`` edits.
 
-    Bits of ``up`` and ``down`` say where the distance grows or falls from one
-    character of ``a`` to the next, for the part of ``b`` read so far (Myers' algorithm).
+    Only places of ``a`` up to ``k`` from the current one of ``b`` matter.  Bits of ``up``
+    and ``down`` say where, within this band, the distance grows or falls from one place
+    to the next; the band moves along with ``b`` (Hyyrö's form of Myers' algorithm).
     """
-    if abs(len(a) - len(b)) > k:
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > k:
         return False
-    head, short = 0, min(len(a), len(b))
-    while head < short and a[head] == b[head]:
+    head = 0
+    while head < len(b) and a[head] == b[head]:
         head += 1
     tail = 0
-    while tail < short - head and a[-1 - tail] == b[-1 - tail]:
+    while tail < len(b) - head and a[-1 - tail] == b[-1 - tail]:
         tail += 1
     a, b = a[head : len(a) - tail], b[head : len(b) - tail]
-    if not a or not b:
+    if not b or k >= len(a):
         return True
-    places: dict[str, int] = defaultdict(int)
-    for i, char in enumerate(a):
-        places[char] |= 1 << i
-    every, last = (1 << len(a)) - 1, len(a) - 1
-    up, down, distance = every, 0, len(a)
-    for left, char in zip(range(len(b) - 1, -1, -1), b):
-        same = places.get(char, 0)
-        level = same | down
-        across = ((same & up) + up ^ up) | same
-        more, less = down | every & ~(across | up), up & across
-        distance += (more >> last & 1) - (less >> last & 1)
-        if distance - left > k:
-            return False
-        more, less = more << 1 | 1, less << 1
-        up, down = (less | ~(level | more)) & every, more & level & every
+    if not k:
+        return False
+    places: dict = defaultdict(int)
+    for i, item in enumerate(a, k):
+        places[item] |= 1 << i
+    band, last = (1 << (2 * k + 1)) - 1, 2 * k
+    up, down, distance = band & -(1 << k), 0, k
+    diagonal = len(a) - k  # until then the distance is followed along the band's lower edge, then to its end
+    for j, item in enumerate(b):
+        same = places.get(item, 0) >> j & band
+        level = ((same & up) + up ^ up) | same | down
+        more, less = (down | ~(level | up)) & band, level & up
+        if j < diagonal:
+            distance += not level >> last & 1
+            if distance > k + len(b) - diagonal:
+                return False
+        else:
+            last -= 1
+            distance += (more >> last & 1) - (less >> last & 1)
+        level = (level & band) >> 1
+        up, down = (less | ~(level | more)) & band, level & more
     return distance <= k
 
 
-@cache
-def _pieces(n: int) -> np.ndarray:
-    """Rows ``start, size, tag`` of the substrings that index a line of ``n`` characters among short lines."""
+def _segments(n: int) -> np.ndarray:
+    """Rows ``start, size, tag`` of the parts that index a line of ``n`` words among lines under ``LONG``."""
     found = set()
     for length in range(n, 0, -1):
         k = edit_budget(length)
         shorter = n - length
         if shorter > k:
             break
-        for i in range(k + 1 if length < SHORT else 0):
+        for i in range(k + 1 if length < LONG else 0):
             start = length * i // (k + 1)
             size = length * (i + 1) // (k + 1) - start
-            # i edits at most lie before the piece or k - i after it, else an earlier or later one is intact
+            # i edits at most lie before the segment or k - i after it, else an earlier or later one is intact
             for shift in range(max(-i, shorter - (k - i)), min(i, shorter + (k - i)) + 1):
-                found.add((start + shift, size, length * SHORT + i + 1))
+                found.add((start + shift, size, length * LONG + i + 1))
     return np.array(sorted(found), np.int64).reshape(-1, 3)
 
 
@@ -106,73 +115,88 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in ``lines`` and index keys, each pair once."""
-    chars = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    sizes = np.array([len(x) for x in lines])
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    # A substring's hash is a polynomial of its characters modulo 2**64, from differences of running sums.
-    base = 0x9E3779B97F4A7C15
-    power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(chars), x, np.uint64)]) for x in (base, pow(base, -1, 1 << 64)))
-    sums = np.r_[np.uint64(0), np.cumsum(_mixed(chars + np.uint64(1)) * power[:-1])]
-    owners, keys = [], []
-    for n in np.unique(sizes[sizes < SHORT + edit_budget(SHORT)]).tolist():
-        own, (start, size, tag) = np.flatnonzero(sizes == n), _pieces(n).T
-        at = starts[own][:, None] + start
-        keys.append(_mixed((sums[at + size] - sums[at]) * inverse[at] + _mixed(tag.astype(np.uint64))).ravel())
-        owners.append(np.repeat(own, len(start)))
-    if len(chars) >= GRAM + WINDOW:
-        least = _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:-GRAM])
-        width = 1
-        while width < WINDOW:
-            step = min(width, WINDOW - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
-        owner = np.repeat(np.arange(len(lines)), sizes)[: len(least)]
-        inside = (np.arange(len(least)) + GRAM + WINDOW - 1 <= ends[owner]) & (sizes[owner] >= SHORT)
-        inside[1:] &= (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-        owners.append(owner[inside])
-        keys.append(least[inside])
-    if not keys:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    owner, key = np.concatenate(owners), np.concatenate(keys).view(np.int64)
-    order = np.lexsort((key, owner))
-    owner, key = owner[order], key[order]
-    new = np.r_[True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])][: len(key)]
-    return owner[new], key[new]
+class LineKeys:
+    """Index keys of lines; remembers the hashes of words and the segments of each length."""
+
+    def __init__(self):
+        self.words: dict[str, int] = {}
+        self.segments: dict[int, np.ndarray] = {}
+
+    def _hashes(self, words: list[str]) -> np.ndarray:
+        found = list(map(self.words.get, words))
+        if None in found:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            for i, h in enumerate(found):
+                if h is None:
+                    found[i] = self.words[words[i]] = xxhash.xxh64_intdigest(words[i].encode())
+        return np.array(found, np.uint64)
+
+    def __call__(self, lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``lines``, given as words, and index keys, each pair once."""
+        words = self._hashes(list(chain.from_iterable(lines)))
+        sizes = np.array([len(x) for x in lines], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        # A segment's hash is a polynomial of its words modulo 2**64, from differences of running sums.
+        base = 0x9E3779B97F4A7C15
+        power, inverse = (
+            np.cumprod(np.r_[np.uint64(1), np.full(len(words), x, np.uint64)]) for x in (base, pow(base, -1, 1 << 64))
+        )
+        sums = np.r_[np.uint64(0), np.cumsum(words * power[:-1])]
+        owners, keys = [], []
+        for n in np.unique(sizes[(sizes > 0) & (sizes < LONG + edit_budget(LONG))]).tolist():
+            if n not in self.segments:
+                self.segments[n] = _segments(n)
+            own, (start, size, tag) = np.flatnonzero(sizes == n), self.segments[n].T
+            at = starts[own][:, None] + start
+            keys.append(_mixed((sums[at + size] - sums[at]) * inverse[at] + _mixed(tag.astype(np.uint64))).ravel())
+            owners.append(np.repeat(own, len(start)))
+        for i in np.flatnonzero(sizes >= LONG).tolist():
+            place = np.arange(sizes[i] - SEGMENT + 1)
+            at = starts[i] + place[np.isin(place % CYCLE, PLACES)]
+            keys.append(_mixed((sums[at + SEGMENT] - sums[at]) * inverse[at]))
+            owners.append(np.full(len(at), i))
+        if not keys:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        owner, key = np.concatenate(owners), np.concatenate(keys).view(np.int64)
+        order = np.lexsort((key, owner))
+        owner, key = owner[order], key[order]
+        new = np.r_[True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])][: len(key)]
+        return owner[new], key[new]
 
 
 def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    keys = LineKeys()
     for batch in batches:
-        chunk = batch["line"].str.len().cumsum() // CHUNK
-        for _, part in batch.groupby(chunk):
-            owner, key = line_keys(part["line"].tolist())
-            yield pd.DataFrame({"h": part["h"].to_numpy()[owner], "size": part["line"].str.len().to_numpy()[owner], "key": key})
+        words = batch["line"].str.split()
+        for _, part in words.groupby(words.str.len().cumsum() // CHUNK):
+            owner, key = keys(part.tolist())
+            yield pd.DataFrame({"h": batch["h"].to_numpy()[part.index.to_numpy()[owner]], "key": key})
 
 
-def letter_pairs(line: str) -> np.ndarray:
-    """How often adjacent characters occur, in 256 hashed bins.  An edit takes away two pairs at most."""
-    chars = np.frombuffer(line.encode("utf-32-le"), np.uint32)
-    return np.bincount((chars[:-1] * 31 + chars[1:]) & 255, minlength=256)
+def _word_counts(words: list[str]) -> np.ndarray:
+    """How often words occur, in 64 hashed bins.  An edit changes two bins by one at most."""
+    return np.bincount([len(w) * 7 + ord(w[0]) * 5 + ord(w[-1]) & 63 for w in words], minlength=64)
 
 
 def _forest(ids: list[int], lines: list[str]) -> list[tuple[int, int]]:
     """Links that keep connected what pairs of nearly equal lines connect."""
     if len(set(ids)) < 2:
         return []
-    sizes, pairs = np.array([len(x) for x in lines]), np.stack([letter_pairs(x) for x in lines]).astype(np.int32)
+    words = [x.split() for x in lines]
+    sizes, counts = np.array([len(x) for x in words]), np.stack([_word_counts(x) for x in words]).astype(np.int32)
+    budgets = np.maximum(sizes >= LEAST_WORDS, sizes // WORDS_PER_EDIT)
     links, left = [], np.arange(len(ids))
     while len(left) > 1:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             x = queue.pop()
-            k = np.maximum(LEAST_EDITS, np.minimum(sizes[left], sizes[x]) // CHARS_PER_EDIT)
+            k = np.minimum(budgets[left], budgets[x])
             near = np.abs(sizes[left] - sizes[x]) <= k
-            near[near] = np.maximum(pairs[left[near]] - pairs[x], 0).sum(axis=1) <= 2 * k[near]
+            near[near] = np.abs(counts[left[near]] - counts[x]).sum(axis=1) <= 2 * k[near]
             for i in np.flatnonzero(near):
                 y = left[i]
-                near[i] = ids[x] == ids[y] or within_edits(lines[x], lines[y], int(k[i]))
+                near[i] = ids[x] == ids[y] or within_edits(words[x], words[y], int(k[i]))
             links += [(ids[x], ids[y]) for y in left[near] if ids[x] != ids[y]]
             queue += left[near].tolist()
             left = left[~near]
@@ -180,23 +204,16 @@ def _forest(ids: list[int], lines: list[str]) -> list[tuple[int, int]]:
 
 
 def line_links(lines: DataFrame, block: int = BLOCK) -> DataFrame:
-    """``(a, b)``: links between different, nearly equal ``lines(h, line)`` that share a key.
+    """``(a, b)``: links between different, nearly equal ``lines(h, line)``.
 
     They connect the same lines as all such pairs would.
     """
-    same_key, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("size")
-    before = F.lag("size").over(by_size)
-    apart = F.col("size") - before > F.greatest(F.lit(LEAST_EDITS), F.floor(before / CHARS_PER_EDIT))
-    same_part = Window.partitionBy("key", "part")
-    # Lines of one key are parted where their lengths differ too much.  Near copies share many keys; those of the same lines count as one.
+    same_key = Window.partitionBy("key")
+    # Near copies share many keys; those with the same lines count as one.
     shared = (
         lines.select("h", "line")
-        .mapInPandas(_indexed, "h long, size int, key long")
-        .withColumn("n", F.count("*").over(same_key))
-        .where("n > 1")
-        .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
-        .withColumn("part", F.sum("apart").over(by_size))
-        .select("h", F.count("*").over(same_part).alias("n"), F.expr("bit_xor(xxhash64(h))").over(same_part).alias("key"))
+        .mapInPandas(_indexed, "h long, key long")
+        .select("h", F.count("*").over(same_key).alias("n"), F.expr("bit_xor(xxhash64(h))").over(same_key).alias("key"))
         .where("n > 1")
         .distinct()
     )
@@ -223,36 +240,52 @@ def line_links(lines: DataFrame, block: int = BLOCK) -> DataFrame:
     return met.select("key", "h", "line").mapInPandas(solve, "a long, b long").distinct()
 
 
+#: Names a document's row: its id, and its text, as ids may repeat or be missing.
+ROW = ("doc_id", "text_hash")
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(doc_id, repeated)``: positions, from 0, of a document's lines that an earlier line equals or nearly equals.
+    """``(doc_id, text_hash, repeated)``: positions, from 0, of a document's lines that an earlier line equals or nearly equals.
 
-    Nearly equal lines, directly or over other lines, form a class;
-    its first line by ``doc_id`` and position is not listed, nor are lines under ``min_chars``.
+    Nearly equal lines, directly or over other lines, form a class.  Its first line by
+    ``doc_id`` (a null counts as the largest), text and position is not listed, nor are
+    lines under ``min_chars``.  ``text_hash`` is Spark's ``xxhash64`` of the text.
     """
-    every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.length("line") >= min_chars)
-    placed = every.select("doc_id", "at", F.xxhash64("line").alias("h"), "line")
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    placed = named.where(F.length("line") >= min_chars).withColumn("h", F.xxhash64("line"))
     distinct = placed.groupBy("h").agg(F.first("line").alias("line"))
     roots = connected_components(line_links(distinct))
-    places = placed.select("doc_id", "at", "h").join(roots.withColumnRenamed("node", "h"), "h", "left")
-    places = saved(places.select("doc_id", "at", F.coalesce("root", "h").alias("root")), "places")
-    first = places.groupBy("root").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = places.join(first, "root").where(F.struct("doc_id", "at") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("repeated"))
+    places = placed.select(*ROW, "at", "h").join(roots.withColumnRenamed("node", "h"), "h", "left")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW, "at")
+    places = saved(places.select(order.alias("place"), F.coalesce("root", "h").alias("root")), "places")
+    first = places.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = places.join(first, "root").where(~F.col("place").eqNullSafe(F.col("first")))
+    return later.groupBy(*[F.col(f"place.{c}").alias(c) for c in ROW]).agg(F.sort_array(F.collect_set("place.at")).alias("repeated"))
+
+
+def _with_repeats(docs: DataFrame, min_chars: int) -> tuple[DataFrame, Column, Column, Column]:
+    """``docs`` joined to what repeats in them; whether anything does, the lines that stay, and how many go."""
+    found = repeated_lines(docs, min_chars).select(*[F.col(c).alias(f"_repeated_{c}") for c in (*ROW, "repeated")])
+    same = docs["doc_id"].eqNullSafe(found["_repeated_doc_id"]) & (F.xxhash64(docs["text"]) == found["_repeated_text_hash"])
+    at = found["_repeated_repeated"]
+    kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(at, i))
+    return docs.join(found, same, "left"), at.isNotNull(), kept, F.coalesce(F.size(at), F.lit(0))
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for every row of ``docs(doc_id, text)``, repeated lines removed.
 
     A text of which nothing is left is empty; a null text stays null with no
-    lines.  Repeated rows share a ``doc_id`` and lose the same lines.
+    lines.  Rows that repeat with the same ``doc_id`` and text lose the same lines; an
+    empty table gives an empty result.
     """
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("repeated", i))
-    return docs.select("doc_id", "text").join(repeated_lines(docs, min_chars), "doc_id", "left").select(
+    docs = docs.select("doc_id", "text")
+    joined, repeats, kept, removed = _with_repeats(docs, min_chars)
+    return joined.select(
         "doc_id",
-        F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("repeated"), F.lit(0)).alias("n_removed"),
+        F.when(repeats, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
+        removed.alias("n_removed"),
     )
 
 
@@ -262,10 +295,11 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns and without repeated lines; documents that consist of nothing else go."""
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_repeated_in"), F.col("repeated").alias("_repeated_at"))
-    joined = docs.join(found, docs["doc_id"] == found["_repeated_in"], "left")
-    kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(found["_repeated_at"], i))
-    text = F.when(found["_repeated_at"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
-    columns = [text if c == "text" else docs[c] for c in docs.columns]
-    return joined.where(found["_repeated_at"].isNull() | (F.size(kept) > 0)).select(columns)
+    """``docs`` with all columns and without repeated lines; documents that consist of nothing else go.
+
+    ``doc_id`` may be null or repeat with different texts.  Of rows that repeat with the
+    same ``doc_id`` and text, all stay or none.
+    """
+    joined, repeats, kept, _ = _with_repeats(docs, MIN_CHARS)
+    text = F.when(repeats, F.array_join(kept, "\n")).otherwise(docs["text"]).alias("text")
+    return joined.where(~repeats | (F.size(kept) > 0)).select([text if c == "text" else docs[c] for c in docs.columns])
