@@ -12,6 +12,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -94,23 +95,31 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], max_tokens: int = MAX
 def pack_histogram(counts: dict[int, int], max_tokens: int = MAX_TOKENS) -> list[tuple[tuple[int, ...], int]]:
     """Compositions of sequences and how many of each: shortest pack first.
 
-    Lengths are placed from the longest to the shortest.  Each goes to the open
-    packs that are shortest so far and have room; what is left opens new packs.
+    Lengths are placed from the longest to the shortest.  Each goes to the pack that is
+    shortest so far, again and again, as long as any has room; what is left opens new packs.
     """
     packs: dict[int, list] = defaultdict(list)  # by tokens used
     for length in sorted(counts, reverse=True):
-        left, used = counts[length], 0
-        moved = []
-        for used in sorted(u for u in packs if u + length <= max_tokens):
-            while left and packs[used]:
-                pattern, n = packs[used].pop()
-                take = min(n, left)
-                if n > take:
-                    packs[used].append((pattern, n - take))
-                left -= take
-                moved.append((used + length, (pattern + (length,), take)))
-        for total, pack in moved:
-            packs[total].append(pack)
+        left = counts[length]
+        shortest = sorted(used for used in packs if packs[used] and used + length <= max_tokens)
+        while left and shortest:
+            used = heappop(shortest)
+            if not packs[used]:
+                continue
+            pattern, n = packs[used].pop()
+            # as many at once as keep these packs no longer than the next
+            level = shortest[0] if shortest else max_tokens
+            each = min(max(1, (level - used) // length), left)
+            take = min(n, left // each)
+            if n > take:
+                packs[used].append((pattern, n - take))
+            left -= take * each
+            total = used + each * length
+            packs[total].append((pattern + (length,) * each, take))
+            if total + length <= max_tokens:
+                heappush(shortest, total)
+            if packs[used]:
+                heappush(shortest, used)
         while left:  # as many of this length as fit share a new pack
             each = min(max_tokens // length, left)
             packs[each * length].append(((length,) * each, left // each))
@@ -136,7 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, max_tokens: int = MAX_TO
 
     ``start`` and ``length`` give the piece's place among its document's ids,
     ``sequence_id`` and ``offset`` its place in the sequences, which are filled
-    from 0 without gaps.  ``docs`` needs ``doc_id`` and ``text``.  A null or
+    from 0 without gaps.  Ids are those of the vocabulary's tokenizer file, taken from its
+    merge ranks, which is several times faster.  ``docs`` needs ``doc_id`` and ``text``.  A null or
     empty text is the end token alone; repeated rows are packed as often as they
     occur; an empty table gives no sequences.
     """

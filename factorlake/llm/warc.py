@@ -16,12 +16,12 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pandas as pd
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm.storage import read_columns, saved
 from factorlake.session import fresh_dir
+from factorlake.sources.stores import resolve, store_settings
 
 #: Smaller payloads are always stored in full.
 MIN_SHARED_BYTES = 1000
@@ -113,10 +113,11 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     only when complete, so a task that is run again does no harm.
     """
 
+    settings = store_settings(spark)
+
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
-            store, name = pyarrow.fs.FileSystem.from_uri(path)
-            _, folder = pyarrow.fs.FileSystem.from_uri(target)
+            (store, name), (_, folder) = resolve(path, settings), resolve(target, settings)
             final = f"{folder}/{re.sub(r'(\.txt)?\.gz$', '', name.rsplit('/', 1)[1])}.warc.gz"
             own = f"{folder}/.{uuid.uuid4().hex}"
             rows, offset = [], 0
@@ -132,10 +133,11 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
             store.move(f"{own}.csv", f"{final}.index.csv")
             yield pd.DataFrame({"archive": [final], "records": [len(rows)]})
 
-    store, folder = pyarrow.fs.FileSystem.from_uri(target)
+    store, folder = resolve(target, settings)
     store.create_dir(folder)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
-    saved(archives.repartition("path").mapInPandas(rewrite, "archive string, records long"), "archives")
+    # One task for each archive; without a number, small file lists would end up in a single task.
+    saved(archives.repartition(max(1, archives.count())).mapInPandas(rewrite, "archive string, records long"), "archives")
     index = spark.read.schema("offset long, length long, record_id string, record_type string")
     return index.option("pathGlobFilter", "*.index.csv").csv(target).withColumn(
         "archive", F.regexp_replace(F.col("_metadata.file_path"), r"\.index\.csv$", "")
@@ -148,13 +150,14 @@ def read_records(index: DataFrame) -> DataFrame:
     ``page_id, payload_bytes, payload_digest, record_type, refers_to``.  A revisit
     has no payload of its own and reports its header's size and digest.
     """
+    settings = store_settings(index.sparkSession)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = lambda urn: int(urn.strip("<>").rsplit(":", 1)[1]) if urn else None
         for batch in batches:
             rows = []
             for archive, members in batch.groupby("archive", sort=False):
-                store, name = pyarrow.fs.FileSystem.from_uri(archive)
+                store, name = resolve(archive, settings)
                 with store.open_input_file(name) as file:
                     for offset, length in zip(members["offset"], members["length"]):
                         fields, record = next(split_records(iter([gzip.decompress(file.read_at(length, offset))])))
