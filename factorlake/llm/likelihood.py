@@ -1,10 +1,11 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts every token of a text from the four before and the four
-after it, over the whole byte-level vocabulary.  A token's probability is that of its
-group of 256 ids times its own within the group, so no token needs all 50,000 scores.
-Training passes over every document; a small corpus is read several times.  A
-document's score sums the log-probabilities of its tokens.
+A small network predicts every token of a text from those before and after it, over
+the whole byte-level vocabulary.  A token's id is written as three digits of base 37,
+and its probability is that of the first digit times those of the others given the
+digits before them, so no token needs all 50,000 scores.  Training passes over every
+document; a small corpus is read several times.  A document's score sums the
+log-probabilities of its tokens.
 """
 
 from __future__ import annotations
@@ -18,173 +19,225 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm.packing import encoder, load_ranks
-from factorlake.llm.storage import read_columns
+from factorlake.llm.storage import read_columns, saved
 
-GROUPS, MEMBERS = 197, 256
+BASE = 37
+IDS = BASE**3
 #: Stands for what lies beyond a text; the vocabulary has no such id.
-OUTSIDE = GROUPS * MEMBERS - 1
-SIDE = 4  # tokens seen on either side
+OUTSIDE = IDS - 1
+SIDE = 3  # tokens seen on either side
 NEAR = np.array([i for i in range(-SIDE, SIDE + 1) if i])
-HIDDEN = 24
-ROUNDS, BATCH, RATE = 3, 4096, 0.05
-#: Steps that each learner takes in a round at least.
-LEAST_STEPS = 60
-#: Tasks that train at the same time, each on its own share of the documents.
-LEARNERS = 8
+HIDDEN = 16
+ROUNDS, BATCH, RATE = 3, 2048, 0.05
+#: Tokens that training reads at least; a smaller corpus is read repeatedly, up to so many times.
+LEAST_TOKENS, MOST_PASSES = 6_000_000, 60
 #: Tokens held at a time.
 CHUNK = 1 << 16
+#: Weights in one row of the tables that learners hand over.
+PART = 1 << 14
 
 
-def token_chunks(texts: Iterator[str | None], ranks: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tokenised(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id, ids`` (two bytes for each token; null if there are none) and ``n_chars`` for every row of ``docs(doc_id, text)``."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids_of = encoder(ranks)
+        for batch in batches:
+            ids = [np.frombuffer(ids_of(t), "<u4").astype("<u2").tobytes() if t else None for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n_chars": [len(t or "") for t in batch["text"]]})
+
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, n_chars long")
+
+
+def token_chunks(texts: Iterator[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tokens of successive texts with ``OUTSIDE`` around each text, and for each token the text's number or -1."""
-    encode, gap = encoder(ranks), np.full(SIDE, OUTSIDE, np.int64)
-    tokens, owners, held = [gap], [np.full(SIDE, -1)], 0
-    for i, text in enumerate(texts):
-        if text:
-            ids = np.frombuffer(encode(text), "<u4").astype(np.int64)
-            tokens += [ids, gap]
-            owners += [np.full(len(ids), i), np.full(SIDE, -1)]
-            held += len(ids)
+    gap, none = np.full(SIDE, OUTSIDE, np.uint16), np.full(SIDE, -1)
+    tokens, owners, held = [gap], [none], 0
+    for i, ids in enumerate(texts):
+        if ids:
+            tokens += [np.frombuffer(ids, "<u2"), gap]
+            owners += [np.full(len(ids) // 2, i), none]
+            held += len(ids) // 2
         if held >= CHUNK:
             yield np.concatenate(tokens), np.concatenate(owners)
-            tokens, owners, held = [gap], [np.full(SIDE, -1)], 0
+            tokens, owners, held = [gap], [none], 0
     if held:
         yield np.concatenate(tokens), np.concatenate(owners)
 
 
-def _softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log-probability of each row's ``target``, and exponentials (in place of ``x``) with their sums."""
-    x -= x.max(axis=1, keepdims=True)
-    found = x[np.arange(len(x)), target]
-    np.exp(x, out=x)
-    total = x.sum(axis=1, keepdims=True)
-    return found - np.log(total[:, 0]), x, total
+def batches_of(owners: np.ndarray) -> list[tuple[slice, slice]]:
+    """Successive runs of a chunk's tokens: with their neighbours, and without."""
+    ends = range(SIDE, len(owners) - SIDE, BATCH)
+    return [(slice(i - SIDE, min(i + BATCH + SIDE, len(owners))), slice(i, min(i + BATCH, len(owners) - SIDE))) for i in ends]
 
 
-def _wrong(grown: np.ndarray, total: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Probabilities less 1 at the target: the gradient of the scores."""
-    grown /= total
-    grown[np.arange(len(grown)), target] -= 1
-    return grown
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in ``rows``, and for each the sum of its ``values``."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    return rows[first], np.add.reduceat(np.take(values, order, axis=0), first)
 
 
 class Network:
-    """Token embeddings weighted by place, one hidden layer, and probabilities of groups and of their members."""
+    """Token embeddings weighted by place, one hidden layer, and a prediction of each digit.
 
-    SHAPES = ((GROUPS * MEMBERS, HIDDEN), (2 * SIDE, HIDDEN), (HIDDEN + 1, GROUPS), (GROUPS, HIDDEN + 1, MEMBERS))
+    The digits already known scale the hidden layer and shift the scores of the next one.
+    """
+
+    SHAPES = [(IDS, HIDDEN), (2 * SIDE, HIDDEN)] + [(HIDDEN + 1, BASE)] * 3 + [
+        shape for known in (BASE, BASE**2) for shape in ((known, HIDDEN + 1), (known, BASE))
+    ]
 
     def __init__(self, weights: list[np.ndarray] | None = None):
         random = np.random.default_rng(3)
-        self.weights = weights or [random.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.1, 1, 0.1, 0.1), self.SHAPES)]
-
-    def hidden(self, near: np.ndarray) -> np.ndarray:
-        """The hidden layer with a constant last column."""
-        inner = np.tanh(np.einsum("bsh,sh->bh", self.weights[0][near], self.weights[1]))
-        return np.hstack([inner, np.ones((len(near), 1), np.float32)])
-
-    def log_probability(self, near: np.ndarray, target: np.ndarray, learn=None) -> np.ndarray:
-        """Of each ``target`` between its neighbours.  ``learn`` gets the gradient of each weight array's touched rows."""
-        hidden = self.hidden(near)
-        group, member = target // MEMBERS, target % MEMBERS
-        found, *rest = _softmax(hidden @ self.weights[2], group)
-        if learn:
-            wrong = _wrong(*rest, group)
-            back = wrong @ self.weights[2].T
-            learn(2, slice(None), hidden.T @ wrong)
-        order = np.argsort(group, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            g = group[own[0]]
-            logs, *rest = _softmax(hidden[own] @ self.weights[3][g], member[own])
-            found[own] += logs
+        # scales begin near one, shifts at zero
+        starts = [(0, 0.1), (0, 1)] + 3 * [(0, 0.1)] + 2 * [(1, 0.1), (0, 0)]
+        self.weights = weights or [random.normal(*s, shape).astype(np.float32) for s, shape in zip(starts, self.SHAPES)]
+
+    @classmethod
+    def from_flat(cls, flat: np.ndarray) -> Network:
+        ends = np.cumsum([np.prod(shape) for shape in cls.SHAPES])[:-1]
+        return cls([part.reshape(shape).copy() for part, shape in zip(np.split(flat, ends), cls.SHAPES)])
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights])
+
+    def log_probability(self, tokens: np.ndarray, wanted: np.ndarray, learn=None) -> np.ndarray:
+        """Of each ``wanted`` token between its neighbours.
+
+        ``tokens`` are successive ones, with ``SIDE`` more at either end than ``wanted``
+        has marks.  ``learn`` gets the gradient of each weight array's touched rows.
+        """
+        embedding, place = self.weights[:2]
+        size, seen = len(wanted), np.take(embedding, tokens, axis=0)
+        inner = np.zeros((size, HIDDEN), np.float32)
+        for at, p in zip(NEAR + SIDE, place):
+            inner += seen[at : at + size] * p
+        np.tanh(inner, out=inner)
+        rows = np.flatnonzero(wanted)
+        hidden = np.ones((len(rows), HIDDEN + 1), np.float32)
+        hidden[:, :-1] = np.take(inner, rows, axis=0)
+        target = tokens[rows + SIDE].astype(np.int32)
+        every, found, back = np.arange(len(rows)), np.zeros(len(rows), np.float32), np.zeros_like(hidden)
+        for step in range(3):
+            scores, known, digit = self.weights[2 + step], target // BASE ** (3 - step), target // BASE ** (2 - step) % BASE
+            if step:
+                scales, shifts = self.weights[3 + 2 * step : 5 + 2 * step]
+                scale = np.take(scales, known, axis=0)
+                scaled = hidden * scale
+                x = scaled @ scores
+                x += np.take(shifts, known, axis=0)
+            else:
+                scaled, x = hidden, hidden @ scores
+            found += x[every, digit]
+            np.exp(x, out=x)
+            total = x.sum(axis=1)
+            found -= np.log(total)
             if learn:
-                wrong = _wrong(*rest, member[own])
-                back[own] += wrong @ self.weights[3][g].T
-                learn(3, g, hidden[own].T @ wrong)
+                x /= total[:, None]
+                x[every, digit] -= 1  # probabilities less 1 at the target: the gradient of the scores
+                learn(2 + step, slice(None), scaled.T @ x)
+                wrong = x @ scores.T
+                if step:
+                    back += wrong * scale
+                    wrong *= hidden
+                    some, sums = _row_sums(known.astype(np.uint16), np.hstack([wrong, x]))
+                    learn(3 + 2 * step, some, sums[:, : HIDDEN + 1])
+                    learn(4 + 2 * step, some, sums[:, HIDDEN + 1 :])
+                else:
+                    back += wrong
         if learn:
-            back = (back * (1 - hidden**2))[:, None, :-1]
-            embedded = (back * self.weights[1]).reshape(-1, HIDDEN)
-            learn(1, slice(None), (back * self.weights[0][near]).sum(axis=0))
-            order = np.argsort(near, axis=None, kind="stable")
-            ids = near.ravel()[order]
-            first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-            learn(0, ids[first], np.add.reduceat(embedded[order], first))
+            pushed, own = np.zeros((size, HIDDEN), np.float32), np.zeros_like(seen)
+            pushed[rows] = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            places = np.empty_like(place)
+            for i, at in enumerate(NEAR + SIDE):
+                places[i] = np.einsum("ij,ij->j", pushed, seen[at : at + size])
+                own[at : at + size] += pushed * place[i]
+            learn(1, slice(None), places)
+            learn(0, *_row_sums(tokens, own))
         return found
 
     def learner(self):
         """A function that takes Adagrad steps on this network."""
-        self.weights = [w.copy() for w in self.weights]
         squares = [np.full_like(w, 1e-6) for w in self.weights]
 
         def learn(i: int, rows, gradient: np.ndarray) -> None:
-            squares[i][rows] += gradient**2
-            self.weights[i][rows] -= RATE * gradient / np.sqrt(squares[i][rows])
+            seen = squares[i][rows] + gradient**2
+            squares[i][rows] = seen
+            self.weights[i][rows] -= RATE * gradient / np.sqrt(seen)
 
         return learn
 
 
-def fit(docs: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS, learners: int = LEARNERS) -> Network:
-    """Train on all texts of ``docs``, each in one of the rounds.
+def fit(texts: DataFrame, rounds: int = ROUNDS) -> Network:
+    """Train on all of ``texts(ids)``, each in one of the rounds.
 
-    In each round every learner starts from the common weights and trains on its
-    share of the round's texts; the new common weights are the learners' mean.
+    In each round every task starts from the common weights and trains on the round's
+    texts in its part of the table, so learners grow with the corpus.  The new common
+    weights are the learners' mean, weighted by tokens and taken by Spark in small
+    parts; one set of weights reaches the driver.
     """
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    # About four characters make a token.
-    passes = min(LEAST_STEPS, 1 + LEAST_STEPS * BATCH * rounds * learners * 4 // chars) if chars else 1
-    network = Network()
+    tokens = texts.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    passes = max(1, min(MOST_PASSES, LEAST_TOKENS * 2 // max(1, tokens)))
+    spark, flat = texts.sparkSession, Network().flat()
     for round_ in range(rounds):
-        start = network.weights
+        common = spark.sparkContext.broadcast(flat)
 
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, random, n = Network(start), np.random.default_rng(round_), 0
+            own, random, n = Network.from_flat(common.value), np.random.default_rng(round_), 0
             learn = own.learner()
-            for tokens, owners in token_chunks((t for batch in batches for t in batch["text"]), ranks):
-                at = np.flatnonzero(owners >= 0)
-                n += len(at)
+            for tokens, owners in token_chunks(x for batch in batches for x in batch["ids"]):
+                n += int((owners >= 0).sum())
                 for _ in range(passes):
-                    random.shuffle(at)
-                    for i in range(0, len(at), BATCH):
-                        some = at[i : i + BATCH]
-                        own.log_probability(tokens[some[:, None] + NEAR], tokens[some], learn)
+                    runs = batches_of(owners)
+                    random.shuffle(runs)
+                    for window, owner in runs:
+                        own.log_probability(tokens[window], owners[owner] >= 0, learn)
             if n:
-                yield pd.DataFrame({"n": [n], "weights": [np.concatenate([w.ravel() for w in own.weights]).tobytes()]})
+                parts = np.split(own.flat(), range(PART, len(flat), PART))
+                yield pd.DataFrame({"part": range(len(parts)), "n": n, "weights": [p.tobytes() for p in parts]})
+
+        def average(parts: pd.DataFrame) -> pd.DataFrame:
+            weights = np.stack([np.frombuffer(w, np.float32) for w in parts["weights"]])
+            mean = np.average(weights, axis=0, weights=parts["n"]).astype(np.float32)
+            return pd.DataFrame({"part": parts["part"].iloc[:1], "weights": [mean.tobytes()]})
 
-        share = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == round_).coalesce(learners)
-        total, mean = 0, np.zeros(sum(w.size for w in start), np.float32)
-        for row in share.mapInPandas(train, "n long, weights binary").collect():
-            total += row["n"]
-            mean += (np.frombuffer(row["weights"], np.float32) - mean) * np.float32(row["n"] / total)
-        if total:
-            ends = np.cumsum([w.size for w in start])[:-1]
-            network = Network([p.reshape(w.shape) for p, w in zip(np.split(mean, ends), start)])
-    return network
+        share = texts.select("ids").where(F.pmod(F.xxhash64("ids"), F.lit(rounds)) == round_)
+        learnt = share.mapInPandas(train, "part int, n long, weights binary").groupBy("part")
+        found = learnt.applyInPandas(average, "part int, weights binary").orderBy("part").collect()
+        if found:
+            flat = np.frombuffer(b"".join(r["weights"] for r in found), np.float32)
+        common.destroy()
+    return Network.from_flat(flat)
 
 
-def score(docs: DataFrame, network: Network, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id, n_chars, log_likelihood, mean_log_likelihood`` for every row of ``docs(doc_id, text)``.
+def score(texts: DataFrame, network: Network) -> DataFrame:
+    """``doc_id, n_chars, log_likelihood, mean_log_likelihood`` for every row of ``texts(doc_id, ids, n_chars)``.
 
     The mean is per character.  Null and empty texts have no characters,
-    log-likelihood 0 and a null mean.
+    log-likelihood 0 and a null mean.  Repeated rows have the same score; an empty
+    table gives an empty result.
     """
-    weights = network.weights
+    common = texts.sparkSession.sparkContext.broadcast(network.flat())
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Network(weights)
+        own = Network.from_flat(common.value)
         for batch in batches:
             sums = np.zeros(len(batch))
-            for tokens, owners in token_chunks(iter(batch["text"]), ranks):
-                at = np.flatnonzero(owners >= 0)
-                for i in range(0, len(at), CHUNK):
-                    some = at[i : i + CHUNK]
-                    logs = own.log_probability(tokens[some[:, None] + NEAR], tokens[some])
-                    sums += np.bincount(owners[some], logs, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_chars": [len(t or "") for t in batch["text"]], "log_likelihood": sums})
-
-    scored = docs.select("doc_id", "text").mapInPandas(add_up, "doc_id long, n_chars long, log_likelihood double")
+            for tokens, owners in token_chunks(iter(batch["ids"])):
+                for window, owner in batches_of(owners):
+                    text = owners[owner]
+                    logs = own.log_probability(tokens[window], text >= 0)
+                    sums += np.bincount(text[text >= 0], logs, len(batch))
+            yield batch[["doc_id", "n_chars"]].assign(log_likelihood=sums)
+
+    scored = texts.select("doc_id", "n_chars", "ids").mapInPandas(add_up, "doc_id long, n_chars long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_chars"))
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on all documents and score each of them."""
-    docs, ranks = read_columns(spark, tables_dir, "documents", "doc_id", "text"), load_ranks(os.environ["TOKENIZER_DIR"])
-    return score(docs, fit(docs, ranks), ranks)
+    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
+    texts = saved(tokenised(docs, load_ranks(os.environ["TOKENIZER_DIR"])), "token-ids")
+    return score(texts, fit(texts))
