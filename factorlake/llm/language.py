@@ -39,8 +39,8 @@ BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def words_of(text: str, pattern: re.Pattern = LETTERS) -> list[str]:
-    """Runs of letters in lower case, longer ones in stretches of 32."""
-    words = pattern.findall(text.lower())
+    """Runs of letters in lower case, longer ones in stretches of 32.  Signs such as ½ or ² alone are numbers."""
+    words = [w for w in pattern.findall(text.lower()) if not w.isnumeric()]
     if max(map(len, words), default=0) <= STRETCH:
         return words
     return [w[i : i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
