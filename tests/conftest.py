@@ -22,7 +22,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4, 2]")  # a failed task is run once more, as on a cluster
         .appName("factorlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -339,6 +339,42 @@ def test_fetcher_reports_failures_as_rows(spark):
     assert res["DENY"]["failed_endpoint"] == "candle" and "abc" not in res["DENY"]["failed_error"]
 
 
+def test_repeated_fetches_ask_only_for_what_is_not_saved(spark):
+    log, folder = _tmp(), _tmp()
+    names = [f"S{i:02d}" for i in range(24)]
+    symbols = spark.createDataFrame([(n, None) for n in [*names, "S00"]], "symbol STRING, delisted_on DATE")
+
+    def transport(path, params):
+        # Canned vendor replies, made up for this test; the 40th request takes its task down.
+        with open(f"{log}/requests", "a") as out:
+            out.write(f"{params['symbol']} {path}\n")
+        with open(f"{log}/requests") as sent:
+            if len(sent.readlines()) == 40:
+                raise OSError("task stopped for this test")
+        return 200, "{}", None
+
+    def fetch():
+        return vendor.fetch_vendor_responses(symbols, "2025-06-30 00:00:00", transport, 10_000, 1, folder, portion=4)
+
+    def sent():
+        with open(f"{log}/requests") as lines:
+            return lines.read().splitlines()
+
+    answers = fetch()
+    assert answers.groupBy("symbol").count().where("count = 4").count() == answers.select("symbol").distinct().count() == 24
+    lines = sent()
+    stopped_at = lines[39]
+    twice = {line.split()[0] for line in lines if lines.count(line) > 1}
+    # Only symbols of the portion that was under way are asked again.
+    lost = {r["symbol"] for r in answers.where(F.input_file_name() == answers.where(
+        F.col("symbol") == stopped_at.split()[0]).select(F.input_file_name()).first()[0]).collect()}
+    assert stopped_at.split()[0] in twice and twice <= lost and len(lost) < 24
+    # A run that is started again sends nothing for saved symbols.
+    assert fetch().count() == 96 and sent() == lines
+    symbols = symbols.union(spark.createDataFrame([("NEW", None)], symbols.schema))
+    assert fetch().count() == 100 and {line.split()[0] for line in sent()[len(lines):]} == {"NEW"}
+
+
 def test_approximate_counts_and_quantiles(spark):
     from factorlake.jobs import market
 
