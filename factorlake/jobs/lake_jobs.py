@@ -74,6 +74,13 @@ def factor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.factor_lookup(spark, path, PRICE_FACTORS_DDL, LOOKUP_SYMBOLS, LOOKUP_START, LOOKUP_END)
 
 
+def symbol_history_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same lookup on a table with one folder per year, whatever the number of symbols."""
+    path = fresh_dir(spark, "price_history")
+    lake.write_lookup_table(_price_rows(spark, tables_dir), path, ["trade_year"], ["symbol"])
+    return lake.factor_lookup(spark, path, PRICE_FACTORS_DDL, LOOKUP_SYMBOLS, LOOKUP_START, LOOKUP_END, ("trade_year",))
+
+
 def factor_lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_factor_lake(spark, tables.snapshots(spark, tables_dir), fresh_dir(spark, "lake"))
 

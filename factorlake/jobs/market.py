@@ -31,11 +31,11 @@ def tick_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tick_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checks every trade and writes the rejected ones to a quarantine table."""
+    """Checks every trade once; in the written table the rejected ones lie apart, under ``valid=false``."""
     checked = T.tick_validation(tables.ticks(spark, tables_dir), tables.symbols(spark, tables_dir))
-    path = fresh_dir(spark, "tick_quarantine")
-    checked.where(~F.col("valid")).write.mode("overwrite").partitionBy("reason").parquet(path)
-    return checked
+    path = fresh_dir(spark, "tick_checks")
+    checked.write.partitionBy("valid", "reason").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
 
 
 def resample_ticks_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

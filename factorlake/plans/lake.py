@@ -95,6 +95,38 @@ def write_table(
     writer.save(path)
 
 
+def write_lookup_table(
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    keys: list[str],
+    row_group_bytes: int = 16 << 20,
+    keys_per_group: int = 10_000,
+) -> None:
+    """Replace the table at ``path`` so that rows of single ``keys`` are found without a folder for each key.
+
+    A folder per symbol and year makes hundreds of thousands of small files for a
+    full universe.  Here only ``partition_cols`` make folders.  Within them rows are
+    sorted by ``keys``, so the ranges that Parquet keeps for each row group are narrow,
+    and each row group has a Bloom filter of its keys, which rules out absent keys within
+    that range.  A filter on a key then skips all other row groups.
+    ``keys_per_group`` is the number of different keys that a Bloom filter is sized for.
+    """
+    out = with_partition_fields(df, partition_cols)
+    dates = [c for c in ("trade_date", "report_date") if c in out.columns and c not in keys]
+    # Dates are part of the ranges, so a key with very many rows is spread over tasks as well.
+    order = [*partition_cols, *keys, *dates]
+    ordered = out.repartitionByRange(writer_tasks(df.sparkSession), *order).sortWithinPartitions(*order)
+    writer = ordered.write.mode("overwrite").partitionBy(*partition_cols).option("partitionOverwriteMode", "static")
+    writer = writer.option("parquet.block.size", row_group_bytes)
+    for key in keys:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+        writer = writer.option(f"parquet.bloom.filter.expected.ndv#{key}", keys_per_group)
+        # Parquet leaves the filter out where a dictionary lists all values.
+        writer = writer.option(f"parquet.enable.dictionary#{key}", "false")
+    writer.parquet(path)
+
+
 def table_ddl(ddl: str, partition_cols: list[str]) -> str:
     """Full read schema: the table's columns plus derived partition columns."""
     names = {f.name for f in struct_of(ddl).fields}
@@ -271,7 +303,8 @@ def factor_lookup(
     """Rows of ``symbols`` with ``start <= trade_date <= end``, reading only their partitions.
 
     The symbol list and the year range become partition filters, which
-    Spark applies to the file listing before any file is opened.
+    Spark applies to the file listing before any file is opened.  In a table of
+    :func:`write_lookup_table` symbols are no partitions; the list then skips row groups.
     """
     table = spark.read.format(fmt).schema(table_ddl(ddl, list(partition_cols))).load(path)
     cols = [f.name for f in struct_of(ddl).fields]

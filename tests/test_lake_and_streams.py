@@ -257,6 +257,32 @@ def test_lookup_prunes_partitions(spark, small_dir):
     assert lake.factor_lookup(spark, path, PRICE_FACTORS_DDL, [], "2024-01-01", "2024-12-31").count() == 0
 
 
+def _rows_scanned(df):
+    """Rows that the scan of ``df`` gave to the rest of the plan, after row groups were skipped."""
+    found = len(df.collect())
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return found, scan.metrics().apply("numOutputRows").value()
+
+
+def test_lookup_by_symbol_skips_row_groups(spark):
+    # Only even numbers are listed, so the names between them lie within the range of some row group.
+    symbol = F.format_string("S%04d", (F.col("id") % 500 * 2).cast("int"))
+    date = F.date_add(F.lit("2023-01-01").cast("date"), (F.col("id") / 500).cast("int"))
+    ddl = "symbol STRING, trade_date DATE, close DOUBLE"
+    rows = spark.range(500 * 600).select(symbol.alias("symbol"), date.alias("trade_date"), F.rand(1).alias("close"))
+    path = _tmp() + "/t"
+    lake.write_lookup_table(rows, path, ["trade_year"], ["symbol"], row_group_bytes=100_000)
+    assert len(glob.glob(f"{path}/trade_year=*")) == 2 and len(glob.glob(f"{path}/*/*.parquet")) < 20
+
+    def lookup(name):
+        return lake.factor_lookup(spark, path, ddl, [name], "2023-01-01", "2023-12-31", ("trade_year",))
+
+    found, scanned = _rows_scanned(lookup("S0500"))
+    assert found == 365 and scanned < 365 * 500 / 10
+    absent = [_rows_scanned(lookup(f"S{i:04d}")) for i in range(301, 321, 2)]
+    assert sum(scanned == 0 for _, scanned in absent) >= 9 and not any(found for found, _ in absent)
+
+
 def test_factor_frame_has_one_window_exchange_and_no_python(spark, small_dir):
     frame = factor_frame(dedupe_elements(dated_elements(tables.snapshots(spark, small_dir))))
     plan = frame._jdf.queryExecution().executedPlan().toString()
