@@ -8,7 +8,9 @@ in overlapping bands of diagonals; only regions that reach the bound are aligned
 
 from __future__ import annotations
 
+import pickle
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm.storage import read_columns
+from factorlake.session import fresh_dir
+from factorlake.sources.stores import file_system
 
 Q = 10
 #: Edits allowed per character of a benchmark fragment.
@@ -25,7 +29,7 @@ ERROR_RATE = 0.08
 FRAGMENT = 80
 #: Characters between the starts of overlapping fragments: any quote of ``FRAGMENT + STRIDE - 1`` characters holds a whole one.
 STRIDE = 10
-#: Benchmark characters whose index is sent to the tasks at a time (about 40 bytes each).
+#: Benchmark characters whose index a task holds at a time (about 40 bytes each).
 INDEX_CHARS = 2_000_000
 SLOTS = 22
 
@@ -141,7 +145,7 @@ class Fragments:
             source, start = int(keys[i]) >> 40, (int(keys[i]) & ((1 << 40) - 1)) * self.width - self.longest
             if self.item[source] not in leaks and self._occurs(source, text, start, self.at[hit[order[first[i] : ends[i]]]]):
                 leaks.add(self.item[source])
-        return sorted(leaks)
+        return list(leaks)
 
     def _occurs(self, source: int, text: str, start: int, shared: np.ndarray) -> bool:
         """Whether a fragment occurs in ``text`` if the benchmark text begins near ``start``, sharing q-grams at ``shared``."""
@@ -165,21 +169,51 @@ class Fragments:
         return False
 
 
-def _blocks(benchmark: DataFrame, index_chars: int) -> Iterator[list[tuple[int, str]]]:
-    block, size = [], 0
-    for row in benchmark.where("text is not null").toLocalIterator():
-        block.append((row["item_id"], row["text"]))
-        size += len(row["text"])
-        if size >= index_chars:
-            yield block
-            block, size = [], 0
-    yield block
+def write_indexes(benchmark: DataFrame, store, folder: str, index_chars: int) -> list[str]:
+    """Index ``benchmark(item_id, text)`` in blocks of about ``index_chars`` characters; returns their files.
 
+    Tasks build the indexes and write them to ``folder``, so neither the driver nor a
+    single task sees the whole benchmark.
+    """
+    texts = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item"), "text").distinct()
+    blocks = -(-(texts.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars)
+
+    def write(block: pd.DataFrame) -> pd.DataFrame:
+        items = [(None if i is None else int(i), t) for i, t in zip(block["item"], block["text"])]
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with store.open_output_stream(path) as out:
+            pickle.dump(vars(Fragments(items)), out, protocol=5)
+        return pd.DataFrame({"path": [path]})
+
+    if not blocks:
+        return []
+    store.create_dir(folder)
+    numbered = texts.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
+    return [r["path"] for r in numbered.groupBy("block").applyInPandas(write, "path string").collect()]
+
+
+def _search(store, files: list[str]):
+    """A function of texts that looks each batch up in one index after the other."""
+
+    def read(path: str) -> Fragments:
+        index = Fragments.__new__(Fragments)
+        with store.open_input_file(path) as source:
+            vars(index).update(pickle.load(source))
+        return index
 
-def _search(index: Fragments):
     @F.pandas_udf("array<long>")
-    def leaks(texts: pd.Series) -> pd.Series:
-        return pd.Series([index.found_in(t) if t else [] for t in texts])
+    def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        held, index = None, None
+        for texts in batches:
+            found = [set() for _ in texts]
+            for path in files:
+                if path != held:
+                    index = None  # frees the last one before the next is read
+                    held, index = path, read(path)
+                for own, text in zip(found, texts):
+                    if text:
+                        own.update(index.found_in(text))
+            yield pd.Series([list(own) for own in found])
 
     return leaks
 
@@ -187,14 +221,15 @@ def _search(index: Fragments):
 def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str, index_chars: int = INDEX_CHARS) -> DataFrame:
     """``docs`` and an array of the ``item_id`` of every benchmark text found in ``text``.
 
-    The benchmark is indexed in blocks of bounded size, each of which is sent to
-    every task; a larger benchmark takes more passes over the texts, not more memory.
+    A task holds the index of one block of the benchmark at a time: a larger benchmark
+    takes more passes over the texts, not more memory.
     Null texts, and benchmark texts that are null or shorter than a q-gram, match nothing.
+    A benchmark text without an id counts, as a null in the array.  Repeated rows of
+    either table change no other row's result; without documents the result is empty.
     """
-    out = F.array().cast("array<long>")
-    for block in _blocks(benchmark.select("item_id", "text"), index_chars):
-        out = F.array_union(out, _search(Fragments(block))("text"))
-    return docs.withColumn(column, out)
+    store, folder = file_system(docs.sparkSession, fresh_dir(docs.sparkSession, "benchmark_indexes"))
+    files = write_indexes(benchmark, store, folder, index_chars)
+    return docs.withColumn(column, _search(store, files)("text"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
