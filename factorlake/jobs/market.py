@@ -88,6 +88,11 @@ def factor_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.factor_coverage_daily(_frame(spark, tables_dir), sessions, tables.symbols(spark, tables_dir), reports)
 
 
+def missing_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sessions = local_session_bars(spark, tables_dir)
+    return Q.missing_history_requests(tables.symbols(spark, tables_dir), _bars(spark, tables_dir), sessions)
+
+
 def approx_trades_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.approx_trades_daily(tables.ticks(spark, tables_dir))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.operators.bars import bar_ctes_sql
+from factorlake.functions.windows import by_symbol
+from factorlake.operators.bars import DEDUPE_BARS_SQL, bar_ctes_sql
 from factorlake.operators.dimensions import checked_broadcast
 from factorlake.operators.fundamentals import FUNDAMENTALS_CTE_SQL
 from factorlake.operators.ticks import LOCAL_SESSION_BARS_SQL, USABLE_TRADES_CTE_SQL, tick_dedupe, usable
@@ -71,6 +72,31 @@ def split_adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
     return with_adjusted_prices(bars.select("symbol", "trade_date", "close", "volume"), actions)
 
 
+def missing_history_requests(symbols: DataFrame, bars: DataFrame, session_bars: DataFrame) -> DataFrame:
+    """The candle request that closes each hole in the vendor history of the listed symbols.
+
+    A venue trades on the dates on which any of its symbols has a vendor bar or trades of
+    its own.  A hole is a run of such dates, however far apart, without a bar of a symbol
+    that was listed then.
+    """
+    traded = bars.select("symbol", "trade_date").unionByName(session_bars.select("symbol", "trade_date"))
+    venue_of = checked_broadcast(symbols.select("symbol", "venue"))
+    # One row per venue; its dates are bounded by the calendar.
+    calendar = traded.join(venue_of, "symbol").groupBy("venue").agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
+    days = symbols.join(calendar, "venue").select("symbol", "listed_on", "delisted_on", F.posexplode("dates").alias("day", "trade_date"))
+    listed = (F.col("listed_on") <= F.col("trade_date")) & (F.col("delisted_on").isNull() | (F.col("delisted_on") > F.col("trade_date")))
+    missed = days.where(listed).join(bars.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
+    # Within a run the number of the date and that of the row grow alike.
+    hole = missed.withColumn("run", F.col("day") - F.row_number().over(by_symbol())).groupBy("symbol", "run")
+    epoch = lambda date: (F.unix_date(date).cast("long") * 86400)
+    return hole.agg(
+        F.min("trade_date").alias("from_date"), F.max("trade_date").alias("to_date"), F.count("*").alias("missing_days")
+    ).select(
+        "symbol", "from_date", "to_date", "missing_days",
+        epoch("from_date").alias("from_epoch"), epoch("to_date").alias("to_epoch"), F.lit("D").alias("resolution"),
+    )
+
+
 def factor_coverage_daily(frame: DataFrame, session_dates: DataFrame, symbols: DataFrame, reports: DataFrame) -> DataFrame:
     """Per trading date, the shares of listed symbols with a bar, complete factors and fundamentals.
 
@@ -160,3 +186,21 @@ SELECT trade_date, count(symbol) AS listed,
        count(*) FILTER (complete AND symbol IS NOT NULL) / nullif(count(symbol), 0) AS factor_share,
        count(*) FILTER (reported AND symbol IS NOT NULL) / nullif(count(symbol), 0) AS fundamentals_share
 FROM listings GROUP BY 1"""
+
+MISSING_HISTORY_REQUESTS_SQL = f"""
+WITH vendor AS (SELECT symbol, trade_date FROM ({DEDUPE_BARS_SQL})),
+traded AS (SELECT * FROM vendor UNION SELECT symbol, trade_date FROM ({LOCAL_SESSION_BARS_SQL})),
+calendar AS (
+  SELECT venue, trade_date, row_number() OVER (PARTITION BY venue ORDER BY trade_date) AS day
+  FROM (SELECT DISTINCT s.venue, t.trade_date FROM traded t JOIN symbols s ON s.symbol = t.symbol)
+),
+missed AS (
+  SELECT s.symbol, c.trade_date, c.day - row_number() OVER (PARTITION BY s.symbol ORDER BY c.trade_date) AS run
+  FROM symbols s JOIN calendar c ON c.venue = s.venue
+  WHERE s.listed_on <= c.trade_date AND (s.delisted_on IS NULL OR s.delisted_on > c.trade_date)
+    AND NOT EXISTS (SELECT 1 FROM vendor v WHERE v.symbol = s.symbol AND v.trade_date = c.trade_date)
+)
+SELECT symbol, min(trade_date) AS from_date, max(trade_date) AS to_date, count(*) AS missing_days,
+       CAST(epoch(min(trade_date)) AS BIGINT) AS from_epoch, CAST(epoch(max(trade_date)) AS BIGINT) AS to_epoch,
+       'D' AS resolution
+FROM missed GROUP BY symbol, run"""
