@@ -11,6 +11,7 @@ from factorlake.operators import news as N
 from factorlake.operators import ticks as T
 from factorlake.plans import analytics as A
 from factorlake.operators.fundamentals import fundamentals
+from factorlake.plans import full_history as H
 from factorlake.plans import lake
 from factorlake.plans import market_quality as Q
 from factorlake.plans import research as R
@@ -93,6 +94,15 @@ def missing_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.missing_history_requests(tables.symbols(spark, tables_dir), _bars(spark, tables_dir), sessions)
 
 
+def gap_free_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete adjusted price history with its factors, written by trade year."""
+    closes = H.session_closes(*[tables.read_table(spark, tables_dir, t) for t in ("ticks", "symbols", "venues")])
+    history = H.gap_free_history(_bars(spark, tables_dir), closes, tables.corporate_actions(spark, tables_dir))
+    path = fresh_dir(spark, "price_history")
+    lake.write_table(history, path, ["trade_year"])
+    return lake.read_lake_table(spark, path, H.HISTORY_DDL, ["trade_year"])
+
+
 def approx_trades_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.approx_trades_daily(tables.ticks(spark, tables_dir))
 

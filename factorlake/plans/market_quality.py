@@ -150,7 +150,8 @@ daily AS (
 )
 SELECT d.*, b.close AS vendor_close FROM daily d LEFT JOIN bars b USING (symbol, trade_date)"""
 
-SPLIT_ADJUSTED_BARS_SQL = bar_ctes_sql() + """,
+#: Adjusts the rows of a CTE ``bars``.
+ADJUSTED_SQL = """,
 actions AS (SELECT DISTINCT ON (action_id) * FROM corporate_actions),
 priced AS (
   SELECT a.symbol, a.ex_date, a.split_ratio AS r, a.cash_dividend AS d,
@@ -169,6 +170,8 @@ SELECT b.symbol, b.trade_date, any_value(b.close) AS close, any_value(b.volume)
 FROM bars b LEFT JOIN steps s ON s.symbol = b.symbol AND s.ex_date > b.trade_date
 GROUP BY 1, 2"""
 
+SPLIT_ADJUSTED_BARS_SQL = bar_ctes_sql() + ADJUSTED_SQL
+
 FACTOR_COVERAGE_DAILY_SQL = FACTORS_CTE_SQL + FUNDAMENTALS_CTE_SQL + """,
 dates AS (SELECT trade_date FROM bars UNION SELECT trade_date FROM (""" + LOCAL_SESSION_BARS_SQL + """)),
 first_reports AS (SELECT symbol, min(report_date) AS reported_on FROM fundamentals GROUP BY 1),
