@@ -103,6 +103,11 @@ def gap_free_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_lake_table(spark, path, H.HISTORY_DDL, ["trade_year"])
 
 
+def venue_index_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reports = fundamentals(tables.snapshots(spark, tables_dir))
+    return H.venue_index_daily(gap_free_history(spark, tables_dir), reports, tables.symbols(spark, tables_dir))
+
+
 def approx_trades_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.approx_trades_daily(tables.ticks(spark, tables_dir))
 
