@@ -85,6 +85,19 @@ def test_refresh_stopped_in_a_write_loses_nothing(spark, small_dir, monkeypatch,
         assert _rows(refresh.read_factor_table(spark, inc_lake, name)) == _rows(refresh.read_factor_table(spark, full_lake, name)), name
 
 
+def test_few_rows_of_many_symbols_are_written_by_several_tasks(spark):
+    rows = spark.range(40).coalesce(1).selectExpr(
+        "concat('S', id) AS symbol", "DATE '2024-03-01' AS report_date", "double(id) AS pe_ratio", "1D AS eps",
+        "1D AS revenue_per_share", "1D AS market_cap",
+    )
+    lake_dir = _tmp()
+    refresh._replace_partitions(rows, lake_dir, "fundamentals", "parquet")
+    files = glob.glob(f"{lake_dir}/fundamentals/symbol=*/report_year=*/*.parquet")
+    tasks = {os.path.basename(f).split("-")[1] for f in files}
+    assert len(files) == 40 and len(tasks) > 1
+    assert _rows(refresh.read_factor_table(spark, lake_dir, "fundamentals").select("symbol", "pe_ratio")) == _rows(rows.select("symbol", "pe_ratio"))
+
+
 def test_history_keeps_old_portions_and_merges_them(spark):
     path, ddl = _tmp() + "/t", "k INT, v STRING"
     before = {}
