@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import pickle
@@ -98,6 +99,33 @@ def test_few_rows_of_many_symbols_are_written_by_several_tasks(spark):
     assert _rows(refresh.read_factor_table(spark, lake_dir, "fundamentals").select("symbol", "pe_ratio")) == _rows(rows.select("symbol", "pe_ratio"))
 
 
+def test_partitions_are_single_files_without_side_files(spark):
+    # On a local disk Hadoop would add a checksum file to each, and start a process for either.
+    path = f"{_tmp()}/t"
+    # Symbols made up for this test: with characters that folder names cannot hold, and none at all.
+    symbols = ["A/B=1%", "004213", "\u00e9", None]
+    rows = spark.createDataFrame([(s, dt.date(y, 3, 1), float(y)) for s in symbols for y in (2023, 2024)], "symbol STRING, trade_date DATE, close DOUBLE")
+    ddl, parts = "symbol STRING, trade_date DATE, close DOUBLE", ["symbol", "trade_year"]
+    lake.write_table(rows, path, parts)
+    assert _rows(lake.read_lake_table(spark, path, ddl, parts)) == _rows(rows)
+    files = {os.path.join(d, f) for d, _, names in os.walk(path) for f in names}
+    assert len(files - {f"{path}/_SUCCESS"}) == 8
+    newer = rows.where("symbol = '004213' AND close = 2024").withColumn("close", F.lit(1.0))
+    lake.write_table(newer, path, parts, dynamic=True, tasks=3)
+    assert _rows(lake.read_lake_table(spark, path, ddl, parts)) == _rows(rows.where("NOT (symbol <=> '004213' AND close = 2024)").unionByName(newer))
+    lake.write_table(newer, path, parts)
+    assert _rows(lake.read_lake_table(spark, path, ddl, parts)) == _rows(newer)
+
+
+def test_partitions_of_several_files_are_replaced_whole(spark):
+    path, ddl, parts = f"{_tmp()}/t", "symbol STRING, trade_date DATE, close DOUBLE", ["symbol", "trade_year"]
+    rows = spark.range(40).selectExpr("concat('S', id % 4) AS symbol", "date_add(DATE '2024-01-01', int(id)) AS trade_date", "double(id) AS close")
+    lake.write_table(rows.repartition(4), path, parts, cluster=False)
+    newer = rows.where("symbol IN ('S1', 'S2')").withColumn("close", -F.col("close"))
+    lake.write_table(newer, path, parts, dynamic=True)
+    assert _rows(lake.read_lake_table(spark, path, ddl, parts)) == _rows(rows.where("symbol NOT IN ('S1', 'S2')").unionByName(newer))
+
+
 def test_history_keeps_old_portions_and_merges_them(spark):
     path, ddl = _tmp() + "/t", "k INT, v STRING"
     before = {}
