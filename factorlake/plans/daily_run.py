@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from factorlake.operators import ingest as I
 from factorlake.plans.landing import land_attempts
-from factorlake.plans.refresh import read_factor_table, refresh_factor_lake
+from factorlake.plans.refresh import refresh_factor_lake
 from factorlake.sources import snapshot_files
 from factorlake.sources.vendor import mask_token_text
 
@@ -53,17 +53,16 @@ def daily_run(
         snapshots = existing_snapshots.select(*snapshot_files.DOCUMENT_COLUMNS, "file_name").unionByName(
             snapshot_files.snapshot_table(spark, raw_dir)
         )  # bars and reports are de-duplicated by fetch time, so repeated snapshots do no harm
-        refresh_factor_lake(spark, snapshots, lake_dir).collect()
-        bars = read_factor_table(spark, lake_dir, "price_factors").agg(F.count(F.lit(1)).alias("bars"))
+        written = {r["table_name"]: r["rows"] for r in refresh_factor_lake(spark, snapshots, lake_dir).collect()}
     except Exception as e:
         message = mask_token_text(f"daily run failed in {stage}: {type(e).__name__}: {e}")
         alert(message)
         raise RuntimeError(message) from None  # the original text may hold the vendor token
     attempts_n, saved = int(summary["attempts"]), int(summary["saved"])
-    return bars.select(
+    return spark.range(1, numPartitions=1).select(
         F.lit(attempts_n).cast("bigint").alias("attempts"),
         F.lit(saved).cast("bigint").alias("saved"),
         F.lit(attempts_n - saved).cast("bigint").alias("failed"),
-        F.col("bars").cast("bigint").alias("bars"),
+        F.lit(written["price_factors"]).cast("bigint").alias("bars"),
         F.lit(saved == 0).alias("all_failed"),
     )
