@@ -500,6 +500,29 @@ def test_backfill_resumes_and_ends_equal_to_full_refresh(spark, small_dir):
         assert row["bars_known"] == known
 
 
+def test_backfill_steps_only_move_files(spark, small_dir, monkeypatch):
+    snaps = tables.snapshots(spark, small_dir)
+    lake_dir, full_dir = _tmp(), _tmp()
+
+    def written_again(*_):
+        raise AssertionError("a step should not write rows")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "_replace_partitions", written_again)
+        steps = refresh.backfill_by_fetch_day(spark, snaps, lake_dir, max_steps=12, days_at_once=8)
+    assert steps.count() == 12
+    assert not glob.glob(f"{lake_dir}/_staged-*")
+    # Partitions that were since written in several files are replaced whole.
+    for name, (_, parts) in refresh.TABLES.items():
+        rows = refresh.read_factor_table(spark, lake_dir, name).localCheckpoint()
+        lake.write_table(rows.repartition(3), f"{lake_dir}/{name}", parts, cluster=False)
+    assert refresh.backfill_by_fetch_day(spark, snaps, lake_dir).count() > 12
+    refresh.refresh_factor_lake(spark, snaps, full_dir).collect()
+    for name in refresh.TABLES:
+        written = [refresh.read_factor_table(spark, folder, name) for folder in (lake_dir, full_dir)]
+        assert _rows(written[0]) == _rows(written[1]), name
+
+
 def test_raw_zone_stream_feeds_the_incremental_refresh(spark, small_dir):
     snaps = tables.snapshots(spark, small_dir)
     raw, lake_dir, full_dir, ckpt = _tmp(), _tmp(), _tmp(), _tmp()
