@@ -24,7 +24,6 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +34,8 @@ WORDS_PER_EDIT, LEAST_WORDS = 30, 7
 LONG, INTACT = 120, 24
 PLACES, CYCLE = (0, 1, 3, 9), 13
 SEGMENT = INTACT - CYCLE + 1
-#: Words whose keys are computed at a time, and words whose hashes a task remembers.
-CHUNK, REMEMBERED = 1 << 19, 500_000
+#: Characters of lines whose keys are computed at a time.
+CHUNK = 1 << 21
 #: Shorter lines (headings, list items) repeat with good reason and always stay.
 MIN_CHARS = 20
 #: Lines of one index key that meet in one task; larger groups are cut into blocks of this size.
@@ -115,26 +114,27 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _word_hashes(words: list[str]) -> np.ndarray:
+    """A number for every word: a polynomial of its bytes modulo 2**64."""
+    if not words:
+        return np.empty(0, np.uint64)
+    text = np.frombuffer((" ".join(words) + " ").encode(), np.uint8)
+    ends = np.flatnonzero(text == ord(" ")) + 1  # words hold no spaces; each counts the one after it
+    sizes = np.diff(ends, prepend=0)
+    starts = ends - sizes
+    powers = np.cumprod(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
+    return _mixed(np.add.reduceat(text * powers[np.arange(len(text)) - np.repeat(starts, sizes)], starts))
+
+
 class LineKeys:
-    """Index keys of lines; remembers the hashes of words and the segments of each length."""
+    """Index keys of lines; remembers the segments of each length."""
 
     def __init__(self):
-        self.words: dict[str, int] = {}
         self.segments: dict[int, np.ndarray] = {}
 
-    def _hashes(self, words: list[str]) -> np.ndarray:
-        found = list(map(self.words.get, words))
-        if None in found:
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-            for i, h in enumerate(found):
-                if h is None:
-                    found[i] = self.words[words[i]] = xxhash.xxh64_intdigest(words[i].encode())
-        return np.array(found, np.uint64)
-
     def __call__(self, lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``lines``, given as words, and index keys, each pair once."""
-        words = self._hashes(list(chain.from_iterable(lines)))
+        words = _word_hashes(list(chain.from_iterable(lines)))
         sizes = np.array([len(x) for x in lines], np.int64)
         starts = np.cumsum(sizes) - sizes
         # A segment's hash is a polynomial of its words modulo 2**64, from differences of running sums.
@@ -151,9 +151,10 @@ class LineKeys:
             at = starts[own][:, None] + start
             keys.append(_mixed((sums[at + size] - sums[at]) * inverse[at] + _mixed(tag.astype(np.uint64))).ravel())
             owners.append(np.repeat(own, len(start)))
+        places = np.arange(sizes.max(initial=0))
+        places = places[np.isin(places % CYCLE, PLACES)]
         for i in np.flatnonzero(sizes >= LONG).tolist():
-            place = np.arange(sizes[i] - SEGMENT + 1)
-            at = starts[i] + place[np.isin(place % CYCLE, PLACES)]
+            at = starts[i] + places[: np.searchsorted(places, sizes[i] - SEGMENT, "right")]
             keys.append(_mixed((sums[at + SEGMENT] - sums[at]) * inverse[at]))
             owners.append(np.full(len(at), i))
         if not keys:
@@ -168,9 +169,9 @@ class LineKeys:
 def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     keys = LineKeys()
     for batch in batches:
-        words = batch["line"].str.split()
-        for _, part in words.groupby(words.str.len().cumsum() // CHUNK):
-            owner, key = keys(part.tolist())
+        lines = batch["line"]
+        for _, part in lines.groupby(lines.str.len().cumsum() // CHUNK):
+            owner, key = keys([line.split() for line in part])
             yield pd.DataFrame({"h": batch["h"].to_numpy()[part.index.to_numpy()[owner]], "key": key})
 
 
