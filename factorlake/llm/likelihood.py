@@ -1,9 +1,10 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network predicts every token of a text from those before and after it, over
-the whole byte-level vocabulary.  A token's id is written as three digits of base 37,
-and its probability is that of the first digit times those of the others given the
-digits before them, so no token needs all 50,000 scores.  Training passes over every
+the whole byte-level vocabulary.  A token is written as one to four digits of base 37,
+the fewer the more frequent it is in the corpus, and its probability is that of the
+first digit times those of the others given the digits before them, so no token needs
+all 50,000 scores.  Training passes over every
 document; a small corpus is read several times.  A document's score sums the
 log-probabilities of its tokens.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,12 @@ BASE = 37
 IDS = BASE**3
 #: Stands for what lies beyond a text; the vocabulary has no such id.
 OUTSIDE = IDS - 1
+#: How many tokens, from the most frequent, are told by one, two and three digits; all others have four.
+#: Every sequence of digits leads to a token: these numbers leave room for exactly ``IDS``.
+SHORT = (22, 370, 5639)
+#: How many sequences of one, two and three digits go on.
+LONGER = list(accumulate(SHORT, lambda before, ended: before * BASE - ended, initial=1))[1:]
+STEPS = len(SHORT) + 1
 SIDE = 3  # tokens seen on either side
 NEAR = np.array([i for i in range(-SIDE, SIDE + 1) if i])
 HIDDEN = 16
@@ -71,34 +79,51 @@ def batches_of(owners: np.ndarray) -> list[tuple[slice, slice]]:
     return [(slice(i - SIDE, min(i + BATCH + SIDE, len(owners))), slice(i, min(i + BATCH, len(owners) - SIDE))) for i in ends]
 
 
-def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different numbers in ``rows``, and for each the sum of its ``values``."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-    return rows[first], np.add.reduceat(np.take(values, order, axis=0), first)
+def _first_of_each(ordered: np.ndarray) -> np.ndarray:
+    """Where each different number of ``ordered`` begins."""
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+
+
+def _cross_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b``, a thousand rows at a time: BLAS is twice as fast on products of that size."""
+    return sum(a[i : i + 1024].T @ b[i : i + 1024] for i in range(0, len(a), 1024))
+
+
+def _digits(ranks: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """For each step the first of the ascending ``ranks`` that has a digit there, the number of the digits before, and the digit."""
+    steps, start = [], np.searchsorted(ranks, np.cumsum((0, *SHORT)))
+    for step, first in enumerate(start):
+        steps.append((first, ranks[first:] - sum(SHORT[:step])))
+    # a place at one depth hangs from a place at the depth above, after the tokens that end there
+    for step in range(len(steps) - 1, 0, -1):
+        first, place = steps[step]
+        above = steps[step - 1][1]
+        above[first - steps[step - 1][0] :] = SHORT[step - 1] + place // BASE
+    return [(first, place // BASE, place % BASE) for first, place in steps]
 
 
 class Network:
     """Token embeddings weighted by place, one hidden layer, and a prediction of each digit.
 
     The digits already known scale the hidden layer and shift the scores of the next one.
+    ``ranks`` numbers the tokens from the most frequent; by default they are in order.
     """
 
-    SHAPES = [(IDS, HIDDEN), (2 * SIDE, HIDDEN)] + [(HIDDEN + 1, BASE)] * 3 + [
-        shape for known in (BASE, BASE**2) for shape in ((known, HIDDEN + 1), (known, BASE))
+    SHAPES = [(IDS, HIDDEN), (2 * SIDE, HIDDEN)] + [(HIDDEN + 1, BASE)] * STEPS + [
+        shape for known in LONGER for shape in ((known, HIDDEN + 1), (known, BASE))
     ]
 
-    def __init__(self, weights: list[np.ndarray] | None = None):
+    def __init__(self, weights: list[np.ndarray] | None = None, ranks: np.ndarray | None = None):
+        self.ranks = np.arange(IDS, dtype=np.uint16) if ranks is None else ranks
         random = np.random.default_rng(3)
         # scales begin near one, shifts at zero
-        starts = [(0, 0.1), (0, 1)] + 3 * [(0, 0.1)] + 2 * [(1, 0.1), (0, 0)]
+        starts = [(0, 0.1), (0, 1)] + STEPS * [(0, 0.1)] + len(LONGER) * [(1, 0.1), (0, 0)]
         self.weights = weights or [random.normal(*s, shape).astype(np.float32) for s, shape in zip(starts, self.SHAPES)]
 
     @classmethod
-    def from_flat(cls, flat: np.ndarray) -> Network:
+    def from_flat(cls, flat: np.ndarray, ranks: np.ndarray) -> Network:
         ends = np.cumsum([np.prod(shape) for shape in cls.SHAPES])[:-1]
-        return cls([part.reshape(shape).copy() for part, shape in zip(np.split(flat, ends), cls.SHAPES)])
+        return cls([part.reshape(shape).copy() for part, shape in zip(np.split(flat, ends), cls.SHAPES)], ranks)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
@@ -109,54 +134,62 @@ class Network:
         ``tokens`` are successive ones, with ``SIDE`` more at either end than ``wanted``
         has marks.  ``learn`` gets the gradient of each weight array's touched rows.
         """
-        embedding, place = self.weights[:2]
-        size, seen = len(wanted), np.take(embedding, tokens, axis=0)
-        inner = np.zeros((size, HIDDEN), np.float32)
+        tokens, (embedding, place) = np.take(self.ranks, tokens), self.weights[:2]
+        # a row for each feature of the neighbours, so that numpy works on long rows
+        size, seen = len(wanted), np.ascontiguousarray(np.take(embedding, tokens, axis=0).T)
+        inner = np.zeros((HIDDEN, size), np.float32)
         for at, p in zip(NEAR + SIDE, place):
-            inner += seen[at : at + size] * p
+            inner += seen[:, at : at + size] * p[:, None]
         np.tanh(inner, out=inner)
+        # in order of the targets: those with the same first digits lie together
         rows = np.flatnonzero(wanted)
+        target = tokens[rows + SIDE]
+        by_target = np.argsort(target, kind="stable")
+        rows, target = rows[by_target], target[by_target].astype(np.int32)
         hidden = np.ones((len(rows), HIDDEN + 1), np.float32)
-        hidden[:, :-1] = np.take(inner, rows, axis=0)
-        target = tokens[rows + SIDE].astype(np.int32)
-        every, found, back = np.arange(len(rows)), np.zeros(len(rows), np.float32), np.zeros_like(hidden)
-        for step in range(3):
-            scores, known, digit = self.weights[2 + step], target // BASE ** (3 - step), target // BASE ** (2 - step) % BASE
+        hidden[:, :-1] = np.take(np.ascontiguousarray(inner.T), rows, axis=0)
+        places, ones = np.arange(len(rows)) * BASE, np.ones(BASE, np.float32)
+        found, back = np.zeros(len(rows), np.float32), np.zeros_like(hidden)
+        for step, (start, known, digit) in enumerate(_digits(target)):
+            if start == len(rows):
+                break
+            scores, scaled = self.weights[2 + step], hidden[start:]
+            digit += places[: len(digit)]  # its place among all scores
+            if step:
+                table = 2 * step + STEPS
+                scale = np.take(self.weights[table], known, axis=0)
+                scaled = scaled * scale
+            x = scaled @ scores
             if step:
-                scales, shifts = self.weights[3 + 2 * step : 5 + 2 * step]
-                scale = np.take(scales, known, axis=0)
-                scaled = hidden * scale
-                x = scaled @ scores
-                x += np.take(shifts, known, axis=0)
-            else:
-                scaled, x = hidden, hidden @ scores
-            found += x[every, digit]
+                x += np.take(self.weights[table + 1], known, axis=0)
+            found[start:] += np.take(x, digit)
             np.exp(x, out=x)
-            total = x.sum(axis=1)
-            found -= np.log(total)
+            total = x @ ones
+            found[start:] -= np.log(total)
             if learn:
-                x /= total[:, None]
-                x[every, digit] -= 1  # probabilities less 1 at the target: the gradient of the scores
-                learn(2 + step, slice(None), scaled.T @ x)
+                x *= (1 / total)[:, None]
+                x.reshape(-1)[digit] -= 1  # probabilities less 1 at the target: the gradient of the scores
+                learn(2 + step, slice(None), _cross_product(scaled, x))
                 wrong = x @ scores.T
                 if step:
-                    back += wrong * scale
-                    wrong *= hidden
-                    some, sums = _row_sums(known.astype(np.uint16), np.hstack([wrong, x]))
-                    learn(3 + 2 * step, some, sums[:, : HIDDEN + 1])
-                    learn(4 + 2 * step, some, sums[:, HIDDEN + 1 :])
-                else:
-                    back += wrong
+                    first = _first_of_each(known)
+                    learn(table, known[first], np.add.reduceat(wrong * hidden[start:], first))
+                    learn(table + 1, known[first], np.add.reduceat(x, first))
+                    wrong *= scale
+                back[start:] += wrong
         if learn:
-            pushed, own = np.zeros((size, HIDDEN), np.float32), np.zeros_like(seen)
+            pushed = np.zeros((size, HIDDEN), np.float32)
             pushed[rows] = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
-            places = np.empty_like(place)
-            for i, at in enumerate(NEAR + SIDE):
-                places[i] = np.einsum("ij,ij->j", pushed, seen[at : at + size])
-                own[at : at + size] += pushed * place[i]
-            learn(1, slice(None), places)
-            learn(0, *_row_sums(tokens, own))
-        return found
+            pushed, by_feature = np.ascontiguousarray(pushed.T), np.zeros((HIDDEN, 2 * SIDE + 1), place.dtype)
+            by_feature[:, NEAR + SIDE] = place.T
+            own = np.stack([np.convolve(p, weights) for p, weights in zip(pushed, by_feature)], axis=1)
+            learn(1, slice(None), np.stack([np.vecdot(pushed, seen[:, at : at + size]) for at in NEAR + SIDE]))
+            order = np.argsort(tokens, kind="stable")
+            first = _first_of_each(tokens[order])
+            learn(0, tokens[order[first]], np.add.reduceat(np.take(own, order, axis=0), first))
+        logs = np.empty_like(found)
+        logs[by_target] = found
+        return logs
 
     def learner(self):
         """A function that takes Adagrad steps on this network."""
@@ -170,6 +203,26 @@ class Network:
         return learn
 
 
+def frequency_ranks(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The place of every token by its frequency in all of ``texts(ids)``, ties by id, and the number of tokens."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(IDS, np.int64)
+        for batch in batches:
+            tokens = np.frombuffer(b"".join(filter(None, batch["ids"])), "<u2")
+            for start in range(0, len(tokens), CHUNK):
+                counts += np.bincount(tokens[start : start + CHUNK], minlength=IDS)
+        found = np.flatnonzero(counts)
+        yield pd.DataFrame({"token": found, "n": counts[found]})
+
+    counts = np.zeros(IDS, np.int64)
+    for token, n in texts.select("ids").mapInPandas(count, "token int, n long").groupBy("token").agg(F.sum("n")).collect():
+        counts[token] = n
+    ranks = np.empty(IDS, np.uint16)
+    ranks[np.argsort(-counts, kind="stable")] = np.arange(IDS)
+    return ranks, int(counts.sum())
+
+
 def fit(texts: DataFrame, rounds: int = ROUNDS) -> Network:
     """Train on all of ``texts(ids)``, each in one of the rounds.
 
@@ -178,14 +231,14 @@ def fit(texts: DataFrame, rounds: int = ROUNDS) -> Network:
     weights are the learners' mean, weighted by tokens and taken by Spark in small
     parts; one set of weights reaches the driver.
     """
-    tokens = texts.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    passes = max(1, min(MOST_PASSES, LEAST_TOKENS * 2 // max(1, tokens)))
+    ranks, size = frequency_ranks(texts)
+    passes = max(1, min(MOST_PASSES, LEAST_TOKENS // max(1, size)))
     spark, flat = texts.sparkSession, Network().flat()
     for round_ in range(rounds):
         common = spark.sparkContext.broadcast(flat)
 
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, random, n = Network.from_flat(common.value), np.random.default_rng(round_), 0
+            own, random, n = Network.from_flat(common.value, ranks), np.random.default_rng(round_), 0
             learn = own.learner()
             for tokens, owners in token_chunks(x for batch in batches for x in batch["ids"]):
                 n += int((owners >= 0).sum())
@@ -209,7 +262,7 @@ def fit(texts: DataFrame, rounds: int = ROUNDS) -> Network:
         if found:
             flat = np.frombuffer(b"".join(r["weights"] for r in found), np.float32)
         common.destroy()
-    return Network.from_flat(flat)
+    return Network.from_flat(flat, ranks)
 
 
 def score(texts: DataFrame, network: Network) -> DataFrame:
@@ -219,10 +272,10 @@ def score(texts: DataFrame, network: Network) -> DataFrame:
     log-likelihood 0 and a null mean.  Repeated rows have the same score; an empty
     table gives an empty result.
     """
-    common = texts.sparkSession.sparkContext.broadcast(network.flat())
+    common, ranks = texts.sparkSession.sparkContext.broadcast(network.flat()), network.ranks
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Network.from_flat(common.value)
+        own = Network.from_flat(common.value, ranks)
         for batch in batches:
             sums = np.zeros(len(batch))
             for tokens, owners in token_chunks(iter(batch["ids"])):

@@ -41,25 +41,39 @@ def load_ranks(tokenizer_dir: str) -> dict[bytes, int]:
 def encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian unsigned 32-bit numbers.
 
-    A space followed by anything but white space always begins a token, so words
-    are encoded one by one and remembered.  Texts with runs of spaces or special
-    tokens, where that does not hold, are encoded as a whole.
+    Only the first character of a token can be a space that stands alone, so words
+    are encoded with the space before them and remembered.  A text's new words are
+    encoded at once and told apart by those spaces.  Texts with runs of spaces (also
+    non-breaking ones) or special tokens, where that does not hold, are encoded as a whole.
     """
     bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    whole = lambda text: np.array(bpe.encode(text, allowed_special="all"), "<u4").tobytes()
-    known: dict[str, bytes] = {}
+    whole = lambda text: bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+    spaced = np.zeros(max([*ranks.values(), *SPECIAL.values()]) + 1, bool)
+    spaced[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
+    known: dict[str, bytes] = {"": b""}
+
+    def remember(words: list[str]) -> None:
+        """Words of one text in their order; only the first may lack its space."""
+        if len(known) > REMEMBERED:
+            known.clear()
+            known[""] = b""
+        ids = whole("".join(words))
+        starts = (4 * np.flatnonzero(spaced[ids])).tolist()
+        if words[0][0] != " ":
+            starts.insert(0, 0)
+        ids = ids.tobytes()
+        known.update((word, ids[a:b]) for word, a, b in zip(words, starts, [*starts[1:], len(ids)], strict=True))
 
     def encode(text: str) -> bytes:
-        if "  " in text or "\0" in text or any(s in text for s in SPECIAL):
-            return whole(text)
+        if "  " in text or " \u00a0" in text or "\0" in text or any(s in text for s in SPECIAL):
+            return whole(text).tobytes()
         words = text.replace(" ", "\0 ").split("\0")
         ids = list(map(known.get, words))
         if None in ids:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for i, (word, got) in enumerate(zip(words, ids)):
-                if got is None:
-                    ids[i] = known[word] = known.get(word) or whole(word)
+            new = [i for i, got in enumerate(ids) if got is None]
+            remember(list(dict.fromkeys(words[i] for i in new)))
+            for i in new:
+                ids[i] = known[words[i]]
         return b"".join(ids)
 
     return encode
